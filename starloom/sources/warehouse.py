@@ -89,6 +89,23 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(path)
         return path
 
+    def has_version(self, name: str, version: int) -> bool:
+        return version in self._versions(name)
+
+    def latest_version(self, name: str) -> int:
+        versions = self._versions(name)
+        if not versions:
+            raise TableMissing(f"table {name!r} does not exist in {self.root}")
+        return versions[-1]
+
+    def write_version(self, name: str, df: DataFrame, version: int) -> str:
+        """Write ``df`` as snapshot ``version`` (replacing an uncommitted attempt at it)."""
+        target = self.table(name)
+        rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
+        path = f"{self.root}/{name}/v={version:06d}"
+        rows.write.mode("overwrite").parquet(path)
+        return path
+
     def write_intermediate(self, relpath: str, df: DataFrame) -> DataFrame:
         """Persist ``df`` under the warehouse (cutting its lineage) and read it back."""
         path = f"{self.root}/_work/{relpath}"
@@ -98,6 +115,10 @@ class Warehouse:
     def has_intermediate(self, relpath: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/_work/{relpath}/_SUCCESS"))
 
+    def intermediate_exists(self, relpath: str) -> bool:
+        """True when anything was written under ``relpath`` (a folder of per-batch parts, say)."""
+        return self._fs.exists(self._Path(f"{self.root}/_work/{relpath}"))
+
     def read_intermediate(self, relpath: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/_work/{relpath}")
 
