@@ -66,14 +66,30 @@ _ITEM = "'(?:[^'\\\\]|\\\\.)*'|\"(?:[^\"\\\\]|\\\\.)*\""
 _LIST = "^\\s*\\[\\s*(?:(?:" + _ITEM + ")\\s*(?:,\\s*(?:" + _ITEM + ")\\s*)*,?\\s*)?\\]\\s*$"
 
 
+# One escape sequence or one plain character inside a quoted item.
+_TOKEN = "\\\\x[0-9a-fA-F]{2}|\\\\u[0-9a-fA-F]{4}|\\\\U[0-9a-fA-F]{8}|\\\\.|."
+
+_SHORT_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "0": "\x00", "a": "\x07", "b": "\x08", "f": "\x0c", "v": "\x0b"}
+
+
 def _unescape(item: Column) -> Column:
-    """Undo the short escapes a list literal may hold inside one item."""
-    out = F.regexp_replace(item, "\\\\\\\\", "\u0000")
-    out = F.regexp_replace(out, "\\\\n", "\n")
-    out = F.regexp_replace(out, "\\\\t", "\t")
-    out = F.regexp_replace(out, "\\\\r", "\r")
-    out = F.regexp_replace(out, "\\\\(['\"])", "$1")
-    return F.replace(out, F.lit("\u0000"), F.lit("\\"))
+    """Decode the escapes Python's repr writes inside one quoted item."""
+
+    def decode(tok: Column) -> Column:
+        kind = F.substring(tok, 2, 1)
+        hex_digits = F.substring(tok, 3, 8)
+        code_point = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+        short = F.lit(None).cast("string")
+        for k, v in _SHORT_ESCAPES.items():
+            short = F.when(kind == k, F.lit(v)).otherwise(short)
+        return (
+            F.when(F.length(tok) == 1, tok)
+            .when(F.substring(tok, 1, 1) != "\\", tok)
+            .when(kind.isin("x", "u", "U") & (F.length(tok) > 2), code_point)
+            .otherwise(F.coalesce(short, kind))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(item, F.lit("(?s)(" + _TOKEN + ")"), 1), decode), "")
 
 
 def parse_list_text(c: Column | str) -> Column:

@@ -23,17 +23,15 @@ from starloom.plans.feed import validate_feed
 from starloom.plans.load import load_star
 from starloom.plans.staging import clean, stage
 from starloom.plans.star import build_increment, not_loaded
-from starloom.sources.csvio import CSV_OPTIONS
+from starloom.sources.csvio import read_options
 from starloom.sources.warehouse import Warehouse
 
 
 def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream of feed records from CSV files landing under ``folder``, oldest file first."""
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
     return (
         spark.readStream.schema(schema)
-        .options(**opts)
+        .options(**read_options())
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .csv(folder)
