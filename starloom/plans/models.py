@@ -78,9 +78,8 @@ def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
         "job_id",
         "schedule_type",
         F.array_max(vector_to_array("probability")).alias("probability"),
-        F.lit(1).alias("_k"),
     )
-    return out.join(F.broadcast(accuracy.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    return out.withColumn("holdout_accuracy", accuracy.scalar())
 
 
 def pay_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,10 +121,8 @@ def pay_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
     error = held.agg(F.percentile_approx(ape, 0.5, 10_000).alias("holdout_median_ape"))
     model = pipeline.fit(prep)
     unpaid = both.where(F.col("salary").isNull() & F.col("_from_feed")).select(*cols).fillna("", subset=["title"])
-    unpaid = unpaid.groupBy("job_id").agg(*[F.first(c).alias(c) for c in cols if c != "job_id"])
+    # One row per posting: the smallest feature tuple, so the choice never depends on partitioning.
+    others = [c for c in cols if c != "job_id"]
+    unpaid = unpaid.groupBy("job_id").agg(F.min(F.struct(*others)).alias("_r")).select("job_id", "_r.*")
     estimates = model.transform(unpaid).select("job_id", F.exp("prediction").alias("estimated_yearly_pay"))
-    return (
-        estimates.withColumn("_k", F.lit(1))
-        .join(F.broadcast(error.withColumn("_k", F.lit(1))), "_k")
-        .drop("_k")
-    )
+    return estimates.withColumn("holdout_median_ape", error.scalar())

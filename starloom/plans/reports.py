@@ -38,14 +38,9 @@ def _fact_with(spark: SparkSession, tables: str, which: tuple[str, ...], columns
 
 
 def with_share(counts: DataFrame, count_col: str, share_col: str) -> DataFrame:
-    """Add ``count / total``; the total is a one-row aggregate joined on a constant key."""
-    total = counts.agg(F.sum(count_col).alias("_total")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .withColumn(share_col, F.col(count_col) / F.col("_total"))
-        .drop("_k", "_total")
-    )
+    """Add ``count / total``; the total is a scalar subquery over the (small) per-group counts."""
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(share_col, F.col(count_col) / total)
 
 
 def postings_per_company(spark: SparkSession, tables: str) -> DataFrame:
