@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from starloom.functions.text import UNICODE_WHITESPACE
 
 
-def _ws_class() -> str:
-    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]+"
-
-
 def words(text: Column) -> Column:
-    """Lower-cased words of ``text`` split on Unicode white space (no empty words)."""
-    return F.filter(F.split(F.lower(text), _ws_class()), lambda w: w != "")
+    """Lower-cased words of ``text`` split on Unicode white space (no empty words).
+
+    Every white space character is first translated to a space, so the split
+    is on a plain ``' +'`` pattern.
+    """
+    spaced = F.translate(F.lower(text), UNICODE_WHITESPACE, " " * len(UNICODE_WHITESPACE))
+    return F.array_remove(F.split(spaced, " +"), "")
 
 
 def shingles_of(ws: Column, k: int = 5) -> Column:

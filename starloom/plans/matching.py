@@ -32,7 +32,9 @@ def near_duplicate_descriptions(spark: SparkSession, tables: str, threshold: flo
     first = first_per_key(posts, "job_id", ["_file", "_line"]).where(F.col("description").isNotNull())
     first = first.select("job_id", F.sha2("description", 256).alias("text_id"), "description")
     texts = first.groupBy("text_id").agg(F.first("description").alias("description"))
-    texts = texts.select("text_id", word_shingles(F.col("description")).alias("shingles"))
+    checkpoint_dir(spark)
+    # Shingles feed both the signatures and the exact scores; compute them once.
+    texts = texts.select("text_id", word_shingles(F.col("description")).alias("shingles")).checkpoint()
     pairs = similar_pairs(texts, "text_id", "shingles", threshold)
     members = first.select("job_id", "text_id")
     across = (
