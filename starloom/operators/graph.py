@@ -47,13 +47,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when no node is both a centre (``lo``) and a leaf (``hi``)."""
-    centres = e.select(F.col("lo").alias("n")).distinct()
-    leaves = e.select(F.col("hi").alias("n")).distinct()
-    return centres.join(leaves, "n", "left_semi").isEmpty()
+    """True when every leaf (``hi``) has one centre (``lo``) and no leaf is itself a centre."""
+    sides = e.select(F.col("hi").alias("n"), F.lit(1).alias("as_leaf")).unionByName(
+        e.select(F.col("lo").alias("n"), F.lit(0).alias("as_leaf")).distinct()
+    )
+    per_node = sides.groupBy("n").agg(F.sum("as_leaf").alias("centres"), F.min("as_leaf").alias("only_leaf"))
+    unsettled = (F.col("centres") > 1) | ((F.col("centres") > 0) & (F.col("only_leaf") == 0))
+    return per_node.where(unsettled).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; ``component`` is the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Node
@@ -61,12 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     checkpoint folder on the session (see ``starloom.session.checkpoint_dir``).
     """
     e = _normalise(edges, "src", "dst").checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaf_to_centre = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     all_nodes = nodes.select("node").unionByName(edges.select(F.col("src").alias("node"))).unionByName(
         edges.select(F.col("dst").alias("node"))
