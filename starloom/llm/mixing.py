@@ -25,6 +25,8 @@ from starloom.sources.tables import read_table
 MOST_COPIES = 3
 #: Relative error of a source's rates at which the search for its tilt ends.
 TOLERANCE = 1e-3
+#: Times that the rest which rounding leaves in a source is made up by one document.
+CORRECTIONS = 2
 #: Documents of one source and size are ranked in this many groups.
 RANK_GROUPS = 64
 
@@ -102,6 +104,21 @@ def _tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     return state.select("source", "unit", "tilt")
 
 
+def _corrected(each: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """One more or one less copy, in each source, of the document whose size is closest to what rounding left over."""
+    taken = each.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    off = targets.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("off"))
+    rest = F.abs(F.abs("off") - F.col("size"))
+    possible = (rest < F.abs("off")) & F.when(F.col("off") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+    best = each.join(off, "source").where(possible).groupBy("source").agg(
+        F.min(F.struct(rest.alias("rest"), F.xxhash64("id").alias("order"), "id", F.signum("off").cast("long").alias("more"))).alias("best")
+    )
+    chosen = best.select("source", F.col("best.id").alias("chosen"), "best.more")
+    return each.join(chosen, "source", "left").select(
+        "id", "source", "size", (F.col("copies") + F.when(F.col("id") == F.col("chosen"), F.col("more")).otherwise(0)).alias("copies")
+    )
+
+
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = MOST_COPIES) -> DataFrame:
     """``(id, size, source_size, target, copies, taken)``: how often the mix takes each document.
 
@@ -137,6 +154,8 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     end = F.col("before") + (F.col("offset") + F.col("place")) * F.col("rate")
     copies = F.floor(end + 0.5) - F.floor(end - F.col("rate") + 0.5)
     each = each.select("id", "source", "size", F.coalesce(F.least(copies, F.lit(most)), F.lit(1)).cast("long").alias("copies"))
+    for _ in range(CORRECTIONS):
+        each = _corrected(each.checkpoint(), targets, most)
     return each.join(targets, "source").select(
         F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
