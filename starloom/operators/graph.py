@@ -19,13 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _normalise(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Undirected edges as ``(lo, hi)`` with ``lo < hi``, self loops and repeats removed."""
-    return (
-        edges.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .distinct()
-    )
+def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Undirected edges as ``(lo, hi)`` with ``lo < hi``, self loops removed."""
+    return edges.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi")).where(F.col("lo") != F.col("hi"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -34,7 +30,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     )
     m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
     out = both.join(m, "u").where(F.col("v") > F.col("u")).select("v", "m")
-    return _normalise(out, "v", "m")
+    return _oriented(out, "v", "m")  # repeats go at the end of the round
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -43,13 +39,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     m = oriented.groupBy("u").agg(F.min("v").alias("m"))
     to_min = oriented.join(m, "u").select("v", "m")
     centre = m.select(F.col("u").alias("v"), "m")
-    return _normalise(to_min.unionByName(centre), "v", "m")
+    return _oriented(to_min.unionByName(centre), "v", "m").distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every leaf (``hi``) has one centre (``lo``) and no leaf is itself a centre."""
     sides = e.select(F.col("hi").alias("n"), F.lit(1).alias("as_leaf")).unionByName(
-        e.select(F.col("lo").alias("n"), F.lit(0).alias("as_leaf")).distinct()
+        e.select(F.col("lo").alias("n"), F.lit(0).alias("as_leaf"))
     )
     per_node = sides.groupBy("n").agg(F.sum("as_leaf").alias("centres"), F.min("as_leaf").alias("only_leaf"))
     unsettled = (F.col("centres") > 1) | ((F.col("centres") > 0) & (F.col("only_leaf") == 0))
@@ -63,7 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ids are any orderable type (strings compare by code point). Requires a
     checkpoint folder on the session (see ``starloom.session.checkpoint_dir``).
     """
-    e = _normalise(edges, "src", "dst").checkpoint()
+    e = _oriented(edges, "src", "dst").distinct().checkpoint()
     while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
     leaf_to_centre = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
