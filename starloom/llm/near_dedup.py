@@ -198,7 +198,12 @@ def near_duplicate_groups(
     )
     more = _alike(apart, sets, threshold).checkpoint()
     if not more.isEmpty():
-        groups = connected_components(nodes, links.unionByName(more)).checkpoint()
+        # The groups found so far are the nodes now.
+        of = [groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")) for end in ("src", "dst")]
+        between = more.join(of[0], "src").join(of[1], "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+        joined = connected_components(between.select(F.col("src").alias("node")), between)
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        groups = groups.join(joined, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
     texts = distinct.select("same_a", "same_b", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
     texts = texts.select("same_a", "same_b", F.coalesce("component", "item").alias("class_id"))
