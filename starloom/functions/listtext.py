@@ -8,12 +8,30 @@ and string functions; ``parse_list_text`` reads such text back into an array.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.isprintable rejects, as a Java regex class: the
-# Unicode categories Cc, Cf, Cs, Co, Cn, Zl, Zp and Zs, except the plain space.
-_NON_PRINTABLE = "[\\p{C}\\p{Z}&&[^ ]]"
+# Characters that are not printable in the JVM's Unicode tables. Python's are newer and know more characters, so a
+# text without any of these needs no escapes, and of the others Python's own list decides.
+_MAYBE_NON_PRINTABLE = "[\\p{C}\\p{Z}&&[^ ]]"
+
+
+def _non_printable() -> str:
+    """A Java regex class of the characters that Python's ``str.isprintable`` rejects."""
+    ranges, start = [], None
+    for c in range(sys.maxunicode + 2):
+        odd = c <= sys.maxunicode and not chr(c).isprintable()
+        if odd and start is None:
+            start = c
+        elif not odd and start is not None:
+            ranges.append(f"\\x{{{start:x}}}-\\x{{{c - 1:x}}}")
+            start = None
+    return f"[{''.join(ranges)}]"
+
+
+_NON_PRINTABLE = _non_printable()
 
 
 def _escape_code_point(ch: Column) -> Column:
@@ -43,11 +61,11 @@ def repr_text(x: Column) -> Column:
     per_char = F.array_join(
         F.transform(
             F.regexp_extract_all(body, F.lit("(?s)(.)"), 1),
-            lambda ch: F.when(ch.rlike(_NON_PRINTABLE), _escape_code_point(ch)).otherwise(ch),
+            lambda ch: F.when(ch.rlike(_MAYBE_NON_PRINTABLE) & ch.rlike(_NON_PRINTABLE), _escape_code_point(ch)).otherwise(ch),
         ),
         "",
     )
-    body = F.when(body.rlike(_NON_PRINTABLE), per_char).otherwise(body)
+    body = F.when(body.rlike(_MAYBE_NON_PRINTABLE), per_char).otherwise(body)
     return F.concat(quote, body, quote)
 
 
@@ -61,9 +79,19 @@ def list_text(arr: Column | str) -> Column:
     return F.when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]")))
 
 
-# One quoted item of a list literal, single or double quoted, with escapes.
-_ITEM = "'(?:[^'\\\\]|\\\\.)*'|\"(?:[^\"\\\\]|\\\\.)*\""
-_LIST = "^\\s*\\[\\s*(?:(?:" + _ITEM + ")\\s*(?:,\\s*(?:" + _ITEM + ")\\s*)*,?\\s*)?\\]\\s*$"
+# One quoted item of a list literal, single or double quoted, with escapes. Possessive runs keep the matcher from
+# descending once for each character of a long item.
+_ITEM = "(?s:'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'|\"[^\"\\\\]*+(?:\\\\.[^\"\\\\]*+)*+\")"
+
+
+def _is_list(text: Column) -> Column:
+    """Whether a text is a list of quoted items and nothing else, a comma after the last allowed.
+
+    The items are replaced by one letter each first, so long lists need no nested repetition.
+    """
+    only_signs = F.regexp_replace(text, _ITEM, "").rlike("^\\s*\\[[\\s,]*\\]\\s*\\z")
+    outline = F.regexp_replace(F.regexp_replace(text, _ITEM, "q"), "\\s+", "")
+    return only_signs & F.replace(outline, F.lit("q,"), F.lit("")).isin("[]", "[q]")
 
 
 # One escape sequence or one plain character inside a quoted item.
@@ -101,4 +129,4 @@ def parse_list_text(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     raw = F.regexp_extract_all(c, F.lit("(" + _ITEM + ")"), 1)
     items = F.transform(raw, lambda q: _unescape(F.substring(q, F.lit(2), F.length(q) - 2)))
-    return F.when(c.isNotNull() & c.rlike(_LIST), items).otherwise(F.array().cast("array<string>"))
+    return F.when(c.isNotNull() & _is_list(c), items).otherwise(F.array().cast("array<string>"))

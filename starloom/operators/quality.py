@@ -56,9 +56,20 @@ def flag_rows(df: DataFrame, required: Sequence[str], non_empty: Sequence[str] =
 def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double that reads back to the same value (no exponent)."""
     c = F.col(c) if isinstance(c, str) else c
+    # The JVM writes some large and small numbers with a digit too many, so 15 and 16 digits are tried first.
     s = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), "\\.$", ".0")
-    return F.when(F.isnan(c), F.lit("nan")).when(s.contains("E"), plain).otherwise(s)
+    shorter = [F.replace(F.upper(F.format_string(f"%.{n}e", c)), F.lit("+")) for n in (14, 15)]
+    s = F.when(s.contains("E"), F.coalesce(*[F.when(t.try_cast("double") == c, t) for t in shorter], s)).otherwise(s)
+    # These come as d.dddE±n: their digits are set around the point at its place.
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.replace(F.regexp_extract(s, r"^-?([0-9.]+)E", 1), F.lit(".")), "(?<=.)0+$", "")
+    power = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    zeros = F.repeat(F.lit("0"), F.greatest(power + 1 - F.length(digits), F.lit(0)))
+    whole = F.concat(F.substring(digits, F.lit(1), power + 1), zeros)
+    rest = F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise(F.lit("0"))
+    large = F.concat(sign, whole, F.lit("."), rest)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(F.isnan(c), F.lit("nan")).when(~s.contains("E"), s).when(power >= 0, large).otherwise(small)
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:

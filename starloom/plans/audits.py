@@ -12,8 +12,8 @@ from starloom.plans.star import not_loaded, build_increment, read_dimensions
 from starloom.sources.tables import TableFolder
 
 # Text the typed staging table accepts for its timestamp and double columns.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def fact_orphan_keys(spark: SparkSession, tables: str) -> DataFrame:

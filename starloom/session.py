@@ -2,12 +2,13 @@
 
 Jobs that write (loads, landings, stream checkpoints) keep their files under
 the folder the cluster names in ``spark.checkpoint.dir``, which every executor
-can reach. Only when a session names none (a laptop, a test) is a fresh local
-folder created and set, so that reliable checkpoints still work.
+can reach. Only a local session that names none (a laptop, a test) gets a fresh
+local folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,6 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         named = tempfile.mkdtemp(prefix="starloom-checkpoints-")
     spark.sparkContext.setCheckpointDir(named)
     return spark.sparkContext.getCheckpointDir() or named

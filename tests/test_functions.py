@@ -1,5 +1,6 @@
 """Scalar column functions agree with Python's own rules on built values, odd ones included."""
 
+import re
 import uuid
 
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import uuid5
+from starloom.operators.quality import double_text
 from starloom.functions.listtext import list_text, parse_list_text
 from starloom.functions.text import UNICODE_WHITESPACE, conform_text, split_location, strip_ws
 
@@ -100,3 +102,26 @@ def test_split_location_cases(spark):
 
 def test_lower_matches_python_on_dotted_capital_i(spark):
     assert one(spark, F.lower, "İzvale") == "İzvale".lower()
+
+
+def test_list_text_matches_python_repr_for_every_character(spark):
+    step = 97
+    texts = [["".join(chr(c) for c in range(a, min(a + step, 0x110000)) if not 0xD800 <= c < 0xE000)] for a in range(0, 0x20000, step)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v array<string>").select("i", list_text("v").alias("t")).collect()
+    assert [r.i for r in rows if r.t != repr(texts[r.i])] == []
+
+
+def test_long_items_and_long_lists_parse(spark):
+    for items in (["x'" + "y" * 100_000 + "\\"], [f"item {i}" for i in range(10_000)], []):
+        df = spark.createDataFrame([(repr(items),)], "t string")
+        assert df.select(parse_list_text("t")).first()[0] == items
+    bad = ["['a' 'b']", "[,]", "['a',,'b']", "['a'", "'a'", "[q]", "['a'] x", "['a', q]"]
+    df = spark.createDataFrame([(t,) for t in bad], "t string")
+    assert all(r[0] == [] for r in df.select(parse_list_text("t")).collect())
+
+
+def test_doubles_of_any_size_read_back_from_plain_text(spark):
+    values = [0.0, 1.5, -2.25, 12.0, 1e7, 2e23, 1e27, -1.25e-13, 1.7976931348623157e308, 5e-324, 123456789.125, 1e-3, 1e-4, 1e16, 1.2345e20]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", double_text("v").alias("t")).collect()
+    assert [r.v for r in rows if float(r.t) != r.v or "E" in r.t.upper() or not re.fullmatch(r"-?\d+\.\d+", r.t)] == []
+    assert {r.v: r.t for r in rows}[2e23] == "2" + "0" * 23 + ".0" and {r.v: r.t for r in rows}[-1.25e-13] == "-0.000000000000125"
