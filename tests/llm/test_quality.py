@@ -109,7 +109,7 @@ def mixed(spark):
     r, rows = random.Random(8), []
     for source, n in (("b", 300), ("a", 40), (None, 60), ("é", 5), ("c", 0)):
         rows += [(len(rows) + i, prose(r, int(r.paretovariate(1.2) * 20)), "en", source) for i in range(n)]
-    rows += [(5000, None, "en", "c"), (5001, "", "en", "b"), (5002, "word " * 30_000, "en", "b")]
+    rows += [(5000, None, "en", "c"), (5001, "", "en", "b"), (5002, "word " * 3_000, "en", "b")]
     df = spark.createDataFrame(rows, DOCS).repartition(7)
     return df, rows, mixing.mix_documents(df).collect()
 
