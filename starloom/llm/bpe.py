@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by replaying merges over all words of a batch at once.
 
-A text is split by the tokenizer's pattern, and the distinct pieces of a whole
-Arrow batch (tens of megabytes of text) lie in one array of symbols. An index
+A text is split by the tokenizer's pattern, and the distinct pieces of
+several megabytes of text lie in one array of symbols. An index
 from merge rank to the places where that pair stands is walked in order of
 rank. Each merge is applied everywhere at once, and only the pairs next to a
 changed place are looked up again and entered under their new rank. The work
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.words import slices
 from starloom.sources.tables import read_table
 
 #: Contractions, letters, digits and other signs with at most one space before them, and white space.
@@ -30,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 _NO_RANK = np.int32(2**31 - 1)
 _ROWS_OUT = 500
+#: Text whose distinct pieces are merged together. More text shares more pieces, but takes about 20 times its size in memory.
+BATCH_BYTES = 8_000_000
 
 
 class Vocabulary:
@@ -195,7 +198,7 @@ def encode(docs: DataFrame, text_col: str, rank_file: bytes, pattern: str = SPLI
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        for batch in batches:
+        for batch in (whole.slice(row, len(texts)) for whole in batches for row, texts in slices(whole.column(text_at), BATCH_BYTES)):
             stretches, stretch, counts = _split(batch.column(text_at), split)
             ids, ends = _stretch_tokens(vocabulary.value, stretches)
             at = np.append(0, np.cumsum(counts))
