@@ -95,7 +95,7 @@ def stage_counts(raw: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) ->
     validated = validate_feed(raw)
     cleaned = clean(stage(None, raw))
     fresh = not_loaded(cleaned, fact)
-    facts = build_increment(cleaned, fact, dims).facts
+    facts = build_increment(fresh, dims).facts
     n_clean = len(S.CLEANED_COLUMNS)
 
     def count(df: DataFrame, name: str, n_cols: int) -> DataFrame:

@@ -14,7 +14,7 @@ Write order makes every load safe to stop and rerun:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from starloom import schemas as S
 from starloom.plans.audits import exception_copies, stage_counts
 from starloom.plans.feed import ORDER_COLUMNS, exception_text, require_feed_columns, validate_feed
-from starloom.plans.staging import STAGE_ORDER, clean, stage, stage_rows
-from starloom.plans.star import StarIncrement, build_increment
+from starloom.plans.staging import STAGE_ORDER, stage, stage_rows
+from starloom.plans.star import StarIncrement, build_increment, new_rows
 from starloom.plans.store import upsert_responses
 from starloom.session import work_area
 from starloom.sources.jsonio import land_responses, read_landed_responses
@@ -90,10 +90,15 @@ def load_star(wh: Warehouse, inc: StarIncrement, run: str | None = None) -> dict
     return appended
 
 
+def increment_of(wh: Warehouse, staged: DataFrame, run: str, order: Sequence[str] = ORDER_COLUMNS) -> StarIncrement:
+    """The increment of staged rows. The new rows are written once, and facts and members all come from that copy."""
+    fresh = wh.write_intermediate(f"{run}/fresh", new_rows(staged, wh.table("fact_job", ["job_id"])))
+    return build_increment(fresh, {t: wh.table(t) for t in S.DIMENSIONS}, order)
+
+
 def feed_increment_from(wh: Warehouse, raw: DataFrame) -> StarIncrement:
     """The increment the feed adds to the star as the warehouse holds it now."""
-    cleaned = clean(stage(None, raw))
-    return build_increment(cleaned, wh.table("fact_job", ["job_id"]), {t: wh.table(t) for t in S.DIMENSIONS})
+    return increment_of(wh, stage(None, raw), _new_run_id())
 
 
 def append_exceptions(wh: Warehouse, quarantined_text: DataFrame, run: str) -> int:
@@ -130,8 +135,7 @@ def feed_load(wh: Warehouse, raw: DataFrame, run: str | None = None) -> dict[str
     appended = {"posting_exceptions": append_exceptions(wh, exception_text(quarantined), run)}
     if wh.exists("staging_table"):
         refresh_staging(wh, valid)
-    cleaned = clean(stage_rows(None, valid))
-    inc = build_increment(cleaned, wh.table("fact_job", ["job_id"]), {t: wh.table(t) for t in S.DIMENSIONS})
+    inc = increment_of(wh, stage_rows(None, valid), run)
     appended.update(load_star(wh, inc, run))
     return appended
 
@@ -161,8 +165,7 @@ def daily_load(wh: Warehouse, raw: DataFrame, responses: DataFrame, landing: str
     written["posting_store"] = wh.table("posting_store").count()
 
     staged = wh.write_intermediate(f"{run}/staged", stage_rows(wh.table("posting_store"), valid))
-    cleaned = clean(staged, STAGE_ORDER)
-    inc = build_increment(cleaned, wh.table("fact_job", ["job_id"]), {t: wh.table(t) for t in S.DIMENSIONS}, STAGE_ORDER)
+    inc = increment_of(wh, staged, run, STAGE_ORDER)
     written.update(load_star(wh, inc, run))
     rows = [(name, int(n)) for name, n in written.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")

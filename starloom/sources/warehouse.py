@@ -5,6 +5,8 @@ current snapshot is the highest one whose write committed (Spark's
 ``_SUCCESS`` marker). Appends add files to the current snapshot; a replace
 writes the next snapshot and never touches the one that may still be read, so
 a failed replace leaves the table as it was and readers never see half a write.
+New snapshots take a number above every folder there is, so what a failed write
+left behind is never in the way.
 """
 
 from __future__ import annotations
@@ -41,6 +43,12 @@ class Warehouse:
                     out.append(int(child[2:]))
         return sorted(out)
 
+    def _next_version(self, name: str) -> int:
+        """A number above those of all snapshots, committed or not."""
+        folder = self._Path(f"{self.root}/{name}")
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return max([int(n[2:]) for n in names if n.startswith("v=")], default=0) + 1
+
     def snapshot_path(self, name: str, version: int | None = None) -> str:
         versions = self._versions(name)
         if not versions:
@@ -66,7 +74,7 @@ class Warehouse:
         """Write the first snapshot of a new table (fails if the table exists)."""
         if self._versions(name):
             raise FileExistsError(f"table {name!r} already exists")
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={1:06d}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={self._next_version(name):06d}")
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matching columns by name; fails if the table or a column is missing."""
@@ -84,22 +92,21 @@ class Warehouse:
         if missing:
             raise ValueError(f"rows for {name!r} lack columns {missing}")
         rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
-        versions = self._versions(name)
-        path = f"{self.root}/{name}/v={versions[-1] + 1:06d}"
+        path = f"{self.root}/{name}/v={self._next_version(name):06d}"
         rows.write.mode("errorifexists").parquet(path)
         return path
 
     def has_version(self, name: str, version: int) -> bool:
         return version in self._versions(name)
 
-    def latest_version(self, name: str) -> int:
-        versions = self._versions(name)
-        if not versions:
-            raise TableMissing(f"table {name!r} does not exist in {self.root}")
-        return versions[-1]
+    def reserve_version(self, name: str) -> int:
+        """Take the next snapshot number, which no other write of the table will use."""
+        version = self._next_version(name)
+        self._fs.mkdirs(self._Path(f"{self.root}/{name}/v={version:06d}"))
+        return version
 
     def write_version(self, name: str, df: DataFrame, version: int) -> str:
-        """Write ``df`` as snapshot ``version`` (replacing an uncommitted attempt at it)."""
+        """Write ``df`` as the reserved snapshot ``version``."""
         target = self.table(name)
         rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
         path = f"{self.root}/{name}/v={version:06d}"

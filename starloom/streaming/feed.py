@@ -6,7 +6,7 @@ stream checkpoint; every write a batch makes is idempotent, so a batch that is
 replayed after a failure changes nothing:
 
 * the star load appends only members and job ids the warehouse lacks, and a
-  per-batch load log is written once under ``_work/load_log/batch=<id>``;
+  per-batch load log is written once under ``_work/load_log``, under the ids of stream and batch;
 * validation counts are written to ``_work/validation_counts/batch=<id>``,
   replacing any earlier attempt of the same batch.
 """
@@ -21,10 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom import schemas as S
 from starloom.plans.feed import validate_feed
 from starloom.plans.load import load_star
-from starloom.plans.staging import clean, stage
-from starloom.plans.star import build_increment, not_loaded
+from starloom.plans.staging import stage
+from starloom.plans.star import build_increment, new_rows
 from starloom.sources.csvio import read_options
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.store import stream_id
 
 
 def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -38,18 +39,16 @@ def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     )
 
 
-def load_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load one micro-batch of feed records into the star; safe to replay."""
-    log_path = f"load_log/batch={batch_id:09d}"
-    cleaned = clean(stage(None, batch))
-    fact = wh.table("fact_job", ["job_id"])
+def load_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Load one micro-batch of a stream of feed records into the star; safe to replay."""
+    log_path = f"load_log/stream={stream}/batch={batch_id:09d}"
+    run = f"stream={stream}/batch={batch_id:09d}"
+    fresh = wh.write_intermediate(f"{run}/fresh", new_rows(stage(None, batch), wh.table("fact_job", ["job_id"])))
     if not wh.has_intermediate(log_path):
         # The ids this batch adds, with the file that delivered each, written before any append.
-        fresh = not_loaded(cleaned, fact)
         log = fresh.groupBy("job_id").agg(F.min("_file").alias("first_file"))
         wh.write_intermediate(log_path, log)
-    inc = build_increment(cleaned, fact, {t: wh.table(t) for t in S.DIMENSIONS})
-    load_star(wh, inc, run=f"stream/batch={batch_id:09d}")
+    load_star(wh, build_increment(fresh, {t: wh.table(t) for t in S.DIMENSIONS}), run)
 
 
 def start_feed_star_load(
@@ -65,7 +64,7 @@ def start_feed_star_load(
     wh = Warehouse(spark, warehouse)
     writer = (
         feed_stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: load_feed_batch(wh, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: load_feed_batch(wh, df, bid, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

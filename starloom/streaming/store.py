@@ -1,15 +1,16 @@
 """Streaming fold of landed search responses into the keyed posting store.
 
 Each micro-batch folds the responses of newly landed JSON files into the store
-and writes the result as the store snapshot numbered after the batch. A batch
-replayed after a failure finds its snapshot already committed and does
-nothing; a batch that failed half-way rewrites its own, uncommitted snapshot.
-The snapshot it folds into is always the previous batch's, never the one being
-written.
+into the latest snapshot, whoever wrote it, and writes the next one. Before
+that it notes, under the stream's id and its own, the number reserved for this
+snapshot. A batch replayed after a failure finds its own snapshot committed and
+does nothing; one that failed half-way starts again from the latest snapshot.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,11 @@ from starloom.sources.warehouse import Warehouse
 STORE = "posting_store"
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a running stream keeps in its checkpoint; a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def response_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 32) -> DataFrame:
     """Stream of responses from JSON Lines files landing under ``folder``, oldest first."""
     return (
@@ -32,13 +38,14 @@ def response_stream(spark: SparkSession, folder: str, schema: T.StructType, file
     )
 
 
-def fold_response_batch(wh: Warehouse, batch: DataFrame, batch_id: int, base_version: int) -> None:
-    """Fold one micro-batch into the store as snapshot ``base_version + batch_id + 1``."""
-    version = base_version + batch_id + 1
-    if wh.has_version(STORE, version):
+def fold_response_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Fold one micro-batch of a stream into the store, once however often it is replayed."""
+    note = f"store_batches/stream={stream}/batch={batch_id:09d}"
+    if wh.has_intermediate(note) and wh.has_version(STORE, wh.read_intermediate(note).first()["version"]):
         return
-    previous = wh.spark.read.parquet(wh.snapshot_path(STORE, version - 1))
-    wh.write_version(STORE, upsert_responses(previous, batch), version)
+    version = wh.reserve_version(STORE)
+    wh.write_intermediate(note, wh.spark.createDataFrame([(version,)], "version int"))
+    wh.write_version(STORE, upsert_responses(wh.table(STORE), batch), version)
 
 
 def start_store_upsert(
@@ -47,15 +54,14 @@ def start_store_upsert(
     schema: T.StructType,
     warehouse: str,
     checkpoint: str,
-    base_version: int = 1,
     available_now: bool = True,
     files_per_batch: int = 32,
 ) -> StreamingQuery:
-    """Start folding landed responses into the store; ``base_version`` is the snapshot the stream began from."""
+    """Start folding landed responses into the store."""
     wh = Warehouse(spark, warehouse)
     writer = (
         response_stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: fold_response_batch(wh, df, bid, base_version))
+        .writeStream.foreachBatch(lambda df, bid: fold_response_batch(wh, df, bid, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,5 +1,6 @@
 """Loads that write: idempotent reruns, recovery, empty increments, snapshots and round trips."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -7,6 +8,8 @@ from starloom import schemas as S
 from starloom.plans import exports, load, star, store
 from starloom.plans.load import append_new_members, feed_increment_from, load_star, materialise_increment, seed_from_tables
 from starloom.sources.tables import TableFolder
+from starloom.sources.warehouse import Warehouse
+from starloom.streaming.store import fold_response_batch
 
 
 def test_append_then_rerun_appends_nothing(spark, sf001):
@@ -100,8 +103,28 @@ def test_daily_load_appends_the_increment_of_the_folded_store(spark, sf001):
     t = TableFolder(spark, sf001)
     out = {r.table_name: r.rows_written for r in load.daily_star_load(spark, sf001).collect()}
     folded = store.upsert_api_results(spark, sf001)
-    cleaned = clean(stage(folded, t.raw_postings), STAGE_ORDER)
+    fresh = star.not_loaded(clean(stage(folded, t.raw_postings), STAGE_ORDER), t.read("fact_job", ["job_id"]))
     dims = {d: t.read(d) for d in S.DIMENSIONS}
-    expected = star.build_increment(cleaned, t.read("fact_job", ["job_id"]), dims, STAGE_ORDER).facts.count()
+    expected = star.build_increment(fresh, dims, STAGE_ORDER).facts.count()
     assert out["fact_job"] == expected
     assert out["posting_store"] == folded.count()
+
+
+def test_replace_works_after_a_failed_write(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create("t", spark.range(3))
+    with pytest.raises(Exception):
+        wh.replace("t", spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
+    assert wh.table("t").count() == 3
+    wh.replace("t", spark.range(7))
+    assert wh.table("t").count() == 7
+
+
+def test_store_batches_fold_into_whatever_snapshot_is_latest(spark, sf001):
+    t = TableFolder(spark, sf001)
+    responses = t.api_responses.orderBy("fetched_at", "response_id").limit(10)
+    wh = seed_from_tables(spark, sf001)
+    wh.replace("posting_store", wh.table("posting_store"))  # another job's snapshot comes between
+    for stream in ("one", "one", "two"):  # a replay, then a new stream that starts at 0 again
+        fold_response_batch(wh, responses, 0, stream)
+    assert spark_rows(wh.table("posting_store")) == spark_rows(store.upsert_responses(t.posting_store, responses))
