@@ -4,17 +4,19 @@ Every document gets a rate, the number of times that the mix should take it.
 Among all rates that bring each source to its target number of words, entropy
 balancing picks those closest to taking every document once. They have the form
 ``exp(tilt * size)`` with one tilt for each source, the solution of the convex
-dual problem, found here by Newton's method over the whole table at once: each
-step is one aggregation. No rate exceeds a cap.
+dual problem, found by Newton's method for all sources in parallel. No rate
+exceeds a cap.
 
-Rates depend on source and size alone, so the steps run over the distinct sizes
-of each source. Rates are then rounded to whole copies along the sizes, so that
+Rates depend on source and size alone, so the table is first reduced to the
+number of documents of each size in each source. Rates are then rounded to whole copies along the sizes, so that
 what is rounded up in one document is rounded down in the next of like size,
 and each source stays within about one long document of its target.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,47 +63,41 @@ def cyclic_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     return table.select("source", "source_size", target.alias("target"))
 
 
-def _tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
-    """``(source, unit, tilt)``: rates ``min(most, exp(tilt * size / unit))`` meet the target of each source.
+def solve_tilt(size: np.ndarray, n: np.ndarray, target: float, most: int = MOST_COPIES) -> tuple[float, float]:
+    """``(unit, tilt)`` for which ``n`` documents of each size, at rates ``min(most, exp(tilt * size / unit))``, have ``target`` words.
 
-    Newton's method, kept within a bracket that halves whenever a step would leave it.
+    Newton's method on the logarithm of the words taken, which is nearly a
+    straight line over the tilt, within a bracket that halves whenever a step
+    would leave it.
     """
-    units = sizes.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("unit"), F.min("size").alias("least"))
-    # From the upper end on, even the smallest document is taken ``most`` times.
-    highest = F.log(F.lit(float(most))) * F.col("unit") / F.col("least") + 1
-    full = F.col("target") >= F.col("source_size") * (most - TOLERANCE)
-    state = targets.join(units, "source").select(
-        "source", "target", "unit",
-        F.when(full, highest).otherwise(0.0).alias("tilt"),
-        F.lit(-1000.0).alias("low"),
-        highest.alias("high"),
-        full.alias("done"),
-    )
-    state = state.checkpoint()
-    while not state.where("not done").isEmpty():
-        rated = sizes.join(state.where("not done"), "source")
-        x = F.col("size") / F.col("unit")
-        rate = F.exp(F.least(F.col("tilt") * x, F.log(F.lit(float(most)))))
-        words = F.col("n") * F.col("size")
-        sums = rated.groupBy("source").agg(
-            F.sum(words * rate).alias("taken"),
-            F.sum(F.when(rate < most, words * rate * x).otherwise(0.0)).alias("slope"),
-        )
-        moved = state.join(sums, "source", "left")
-        over = F.col("taken") > F.col("target")
-        low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
-        # In logarithms, the words taken are nearly a straight line over the tilt.
-        step = F.col("tilt") - F.try_divide(F.log(F.col("taken") / F.col("target")) * F.col("taken"), F.col("slope"))
-        inside = F.when((step > low) & (step < high), step).otherwise((low + high) / 2)
-        hit = (F.abs(F.col("taken") - F.col("target")) <= TOLERANCE * F.col("target")) | (high - low < 1e-12)
-        state = moved.select(
-            "source", "target", "unit",
-            F.when(F.col("done") | hit, F.col("tilt")).otherwise(inside).alias("tilt"),
-            F.when(F.col("done"), F.col("low")).otherwise(low).alias("low"),
-            F.when(F.col("done"), F.col("high")).otherwise(high).alias("high"),
-            (F.col("done") | hit).alias("done"),
-        ).checkpoint()
-    return state.select("source", "unit", "tilt")
+    words = (size * n).astype(float)
+    unit = words.sum() / n.sum()
+    x, cap = size / unit, np.log(most)
+    low, high, tilt = -1000.0, cap / x.min() + 1, 0.0
+    if target >= words.sum() * (most - TOLERANCE):
+        return unit, high
+    while high - low > 1e-12:
+        rate = np.exp(np.minimum(tilt * x, cap))
+        taken = (words * rate).sum()
+        if abs(taken - target) <= TOLERANCE * target:
+            break
+        low, high = (low, tilt) if taken > target else (tilt, high)
+        slope = (words * rate * x)[tilt * x < cap].sum()
+        step = tilt - np.log(taken / target) * taken / slope if slope > 0 and taken > 0 else low
+        tilt = step if low < step < high else (low + high) / 2
+    return unit, tilt
+
+
+def _tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``(source, unit, tilt)``. A source is one group of its distinct sizes, which follow its longest text, not its rows."""
+
+    def solve(group: pa.Table) -> pa.Table:
+        unit, tilt = solve_tilt(group["size"].to_numpy(), group["n"].to_numpy(), group["target"][0].as_py(), most)
+        return pa.table({"source": group["source"].slice(0, 1), "unit": [unit], "tilt": [tilt]})
+
+    kind = sizes.schema["source"].dataType.simpleString()
+    grouped = sizes.join(targets.select("source", "target"), "source").groupBy("source")
+    return grouped.applyInArrow(solve, f"source {kind}, unit double, tilt double")
 
 
 def _corrected(each: DataFrame, targets: DataFrame, most: int) -> DataFrame:

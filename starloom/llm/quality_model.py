@@ -182,12 +182,12 @@ def fit_quality_model(docs: DataFrame, text_col: str = "text", fit_documents: in
     voted = docs.select(text_col).mapInArrow(vote, "hash long, votes int, some boolean, buckets array<int>, shares array<float>")
     voted = voted.where("some").drop("some").checkpoint()
     # At most 3 ** 7 combinations of votes, and the bounded sample.
-    patterns = voted.groupBy("votes").count().orderBy("votes").toPandas()
-    if not len(patterns):
+    patterns = voted.groupBy("votes").count().orderBy("votes").collect()
+    if not patterns:
         return QualityModel(np.zeros(BUCKETS), 0.0)
-    codes = patterns["votes"].to_numpy()
+    codes = np.array([r["votes"] for r in patterns])
     votes = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
-    belief = posterior_labels(votes, patterns["count"].to_numpy())
+    belief = posterior_labels(votes, np.array([r["count"] for r in patterns]))
     sample = voted.orderBy("hash", "votes").limit(fit_documents).toArrow()
     buckets, shares = sample["buckets"].combine_chunks(), sample["shares"].combine_chunks()
     text = np.repeat(np.arange(len(sample)), buckets.value_lengths().to_numpy(zero_copy_only=False))
