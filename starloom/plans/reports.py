@@ -122,12 +122,31 @@ def pay_summary_by_period(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def distinct_skills(skills: str) -> Column:
+    """The skills of a list text, stripped and lower-cased, each once."""
+    return F.array_distinct(F.transform(parse_list_text(skills), lambda s: F.lower(strip_ws(s))))
+
+
+def skill_pay_premium(spark: SparkSession, tables: str) -> DataFrame:
+    """Per skill and pay period: fact rows with pay, their median pay, and the median of all rows of that period."""
+    fact = TableFolder(spark, tables).read("fact_job", ["skills", "salary_type", "salary"])
+    paid = fact.where(F.col("salary").isNotNull() & ~F.isnan("salary"))
+    # Structs as keys: a null period equals another.
+    paid = paid.withColumn("period", F.struct("salary_type"))
+    skilled = paid.select(F.explode(distinct_skills("skills")).alias("skill"), "period", "salary")
+    skilled = skilled.select(F.struct("skill", "period").alias("asked"), "salary")
+    counts = skilled.groupBy("asked").agg(F.count(F.lit(1)).alias("n_postings"))
+    medians = exact_median(skilled, "asked", "salary").withColumnRenamed("median", "median_salary")
+    overall = exact_median(paid, "period", "salary").withColumnRenamed("median", "median_all")
+    per_skill = counts.join(medians, "asked").select("asked.skill", "asked.period", "n_postings", "median_salary")
+    return per_skill.join(overall, "period").select("skill", "period.salary_type", "n_postings", "median_salary", "median_all")
+
+
 def skill_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Fact rows listing each skill (stripped, lower-cased) at least once."""
     fact = TableFolder(spark, tables).read("fact_job", ["skills"])
-    skills = F.array_distinct(F.transform(parse_list_text("skills"), lambda s: F.lower(strip_ws(s))))
     return (
-        fact.select(F.explode(skills).alias("skill"))
+        fact.select(F.explode(distinct_skills("skills")).alias("skill"))
         .groupBy("skill")
         .agg(F.count(F.lit(1)).alias("n_postings"))
     )

@@ -7,7 +7,7 @@ the element's ``job_id`` exactly as given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
@@ -38,6 +38,35 @@ def upsert_responses(store: DataFrame, responses: DataFrame) -> DataFrame:
     ).select(*S.STORE_COLUMNS)
 
 
+def field_changes(store: DataFrame, responses: DataFrame) -> DataFrame:
+    """``(_id, field, n_changes, last_changed)`` for every key in a result and every document field.
+
+    A result changes a field when it carries a value other than the one just
+    before. The result that inserts a key changes nothing.
+    """
+    results = response_elements(responses).withColumnRenamed("job_id", "_id").where(F.col("_id").isNotNull())
+    results = results.select("_id", *S.DOCUMENT_FIELDS, *RESULT_ORDER)
+    known = store.select("_id", *S.DOCUMENT_FIELDS).join(results.select("_id").distinct(), "_id", "left_semi")
+    # Stored documents have no place in the order of results, and nulls sort first.
+    steps = results.unionByName(known, allowMissingColumns=True)
+    in_order = Window.partitionBy("_id").orderBy(*RESULT_ORDER)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def changed(field: str) -> Column:
+        last = F.last(field, ignorenulls=True).over(before)
+        return F.col(field).isNotNull() & (F.col("_nth") > 1) & ~F.col(field).eqNullSafe(last)
+
+    steps = steps.withColumn("_nth", F.row_number().over(in_order))
+    marked = steps.select("_id", "fetched_at", *[changed(f).alias(f) for f in S.DOCUMENT_FIELDS])
+    counts = marked.groupBy("_id").agg(
+        *[
+            F.struct(F.lit(f).alias("field"), F.count_if(f).alias("n_changes"), F.max(F.when(F.col(f), F.col("fetched_at"))).alias("last_changed")).alias(f)
+            for f in S.DOCUMENT_FIELDS
+        ]
+    )
+    return counts.select("_id", F.explode(F.array(*S.DOCUMENT_FIELDS)).alias("_f")).select("_id", "_f.*")
+
+
 # ---------------------------------------------------------------------------
 # Queries over the folder of input tables.
 # ---------------------------------------------------------------------------
@@ -86,6 +115,12 @@ def store_as_of(spark: SparkSession, tables: str, as_of: str = "2026-08-15 00:00
     return store.select("_id", "title", "company_name", "location", "via", "description", "timestamp")
 
 
+def store_field_history(spark: SparkSession, tables: str) -> DataFrame:
+    """How often search results changed each field of each posting, and when last."""
+    t = TableFolder(spark, tables)
+    return field_changes(t.posting_store, t.api_responses)
+
+
 def api_update_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per posting (key stripped): results, responses, first and last fetch, distinct descriptions."""
     el = response_elements(TableFolder(spark, tables).api_responses)
