@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas as S
+from starloom.operators.quality import conform_cells
 from starloom.plans.audits import exception_copies, stage_counts
-from starloom.plans.feed import ORDER_COLUMNS, exception_text, require_feed_columns, validate_feed
-from starloom.plans.staging import STAGE_ORDER, stage, stage_rows
+from starloom.plans.feed import ORDER_COLUMNS, exception_text, new_exceptions, require_feed_columns, validate_feed
+from starloom.plans.staging import STAGE_ORDER, STAGE_OUTPUT, stage, stage_rows
 from starloom.plans.star import StarIncrement, build_increment, new_rows
+from starloom.plans.textfeed import row_problems, type_rows
 from starloom.plans.store import upsert_responses
 from starloom.session import work_area
 from starloom.sources.jsonio import land_responses, read_landed_responses
@@ -171,6 +173,20 @@ def daily_load(wh: Warehouse, raw: DataFrame, responses: DataFrame, landing: str
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
+def load_text_rows(wh: Warehouse, text: DataFrame, run: str | None = None) -> DataFrame:
+    """Load feed rows that are all text: good rows replace the staging table, the others go to the exception log as text.
+
+    Returns every row typed, with ``problems``: the columns that kept it from
+    loading, joined by commas, or null.
+    """
+    run = run or _new_run_id()
+    conformed = wh.write_intermediate(f"{run}/text", conform_cells(text, S.STAGED_COLUMNS))
+    typed = type_rows(conformed)
+    refresh_staging(wh, typed.where(F.col("problems").isNull()))
+    append_exceptions(wh, conformed.where(row_problems().isNotNull()).select(*S.EXCEPTION_COLUMNS), run)
+    return typed
+
+
 # ---------------------------------------------------------------------------
 # Queries over the folder of input tables; each loads into a fresh warehouse
 # seeded from the tables, under the session's work area.
@@ -179,11 +195,11 @@ def daily_load(wh: Warehouse, raw: DataFrame, responses: DataFrame, landing: str
 WAREHOUSE_TABLES = ("fact_job", "dim_company", "dim_via", "dim_city", "dim_state", "posting_exceptions", "posting_store")
 
 
-def seed_from_tables(spark: SparkSession, tables: str, root: str | None = None) -> Warehouse:
-    """A new warehouse under the work area holding the stored tables, plus an empty staging table."""
+def seed_from_tables(spark: SparkSession, tables: str, root: str | None = None, names: Sequence[str] = WAREHOUSE_TABLES) -> Warehouse:
+    """A new warehouse under the work area holding the stored tables ``names``, plus an empty staging table."""
     t = TableFolder(spark, tables)
     root = root or work_area(spark, "warehouse")
-    seeded = {name: t.read(name) for name in WAREHOUSE_TABLES}
+    seeded = {name: t.read(name) for name in names}
     seeded["staging_table"] = spark.createDataFrame([], STAGING_SCHEMA)
     return seed_warehouse(spark, root, seeded)
 
@@ -191,7 +207,7 @@ def seed_from_tables(spark: SparkSession, tables: str, root: str | None = None)
 def append_star_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The fact table after appending the feed's increment (members first, facts last)."""
     t = TableFolder(spark, tables)
-    wh = seed_from_tables(spark, tables)
+    wh = seed_from_tables(spark, tables, names=STAR_TABLES)
     load_star(wh, feed_increment_from(wh, t.raw_postings))
     return wh.table("fact_job").select(*S.FACT_COLUMNS)
 
@@ -199,7 +215,7 @@ def append_star_tables(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_staging_table(spark: SparkSession, tables: str) -> DataFrame:
     """The staging table's contents after it is replaced with this run's valid feed rows."""
     t = TableFolder(spark, tables)
-    wh = seed_from_tables(spark, tables)
+    wh = seed_from_tables(spark, tables, names=())
     validated = validate_feed(t.raw_postings)
     refresh_staging(wh, validated.where(~F.col("quarantined")))
     return wh.table("staging_table").select(*S.STAGED_COLUMNS)
@@ -216,7 +232,7 @@ def daily_star_load(spark: SparkSession, tables: str) -> DataFrame:
 def rerun_appends_nothing(spark: SparkSession, tables: str) -> DataFrame:
     """Rows the second of two identical feed loads appends to each star and exception table."""
     t = TableFolder(spark, tables)
-    wh = seed_from_tables(spark, tables)
+    wh = seed_from_tables(spark, tables, names=(*STAR_TABLES, "posting_exceptions"))
     feed_load(wh, t.raw_postings)
     second = feed_load(wh, t.raw_postings)
     order = ("fact_job", "dim_company", "dim_via", "dim_city", "dim_state", "posting_exceptions")
@@ -226,7 +242,7 @@ def rerun_appends_nothing(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_exception_table(spark: SparkSession, tables: str) -> DataFrame:
     """Compact a copy of the exception log; returns the distinct rows with their copy counts."""
-    wh = seed_from_tables(spark, tables)
+    wh = seed_from_tables(spark, tables, names=("posting_exceptions",))
     copies = wh.write_intermediate("compact/copies", exception_copies(wh.table("posting_exceptions")))
     wh.replace("posting_exceptions", copies.select(*S.EXCEPTION_COLUMNS))
     return copies
@@ -235,7 +251,7 @@ def compact_exception_table(spark: SparkSession, tables: str) -> DataFrame:
 def audited_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stage counts of a feed load, appended with the run time to the warehouse's audit table."""
     t = TableFolder(spark, tables)
-    wh = seed_from_tables(spark, tables)
+    wh = seed_from_tables(spark, tables, names=())
     counts = stage_counts(t.raw_postings, t.read("fact_job", ["job_id"]), {d: t.read(d) for d in S.DIMENSIONS})
     stamped = wh.write_intermediate("audit/counts", counts.withColumn("run_at", F.localtimestamp()))
     if wh.exists("load_audit"):
@@ -244,3 +260,62 @@ def audited_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
         wh.create("load_audit", stamped)
     return wh.table("load_audit").select("stage", "n_rows", "n_cols")
 
+
+def recorded_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Every feed record with its ``quarantined`` flag, after valid rows replace staging and the others are logged."""
+    wh = seed_from_tables(spark, tables, names=("posting_exceptions",))
+    validated = wh.write_intermediate("validation/rows", validate_feed(TableFolder(spark, tables).raw_postings))
+    append_exceptions(wh, exception_text(validated.where("quarantined")), "validation")
+    refresh_staging(wh, validated.where("not quarantined"))
+    return validated.select(*ORDER_COLUMNS, *S.STAGED_COLUMNS, "quarantined")
+
+
+def logged_exceptions(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarantined feed rows that the exception log lacked, after they are appended to it."""
+    wh = seed_from_tables(spark, tables, names=("posting_exceptions",))
+    todo = new_exceptions(TableFolder(spark, tables).raw_postings, wh.table("posting_exceptions"))
+    todo = wh.write_intermediate("exceptions/new", todo)
+    wh.append("posting_exceptions", todo)
+    return todo
+
+
+def upserted_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The posting store's new snapshot, after the search responses are landed and folded in."""
+    wh = seed_from_tables(spark, tables, names=("posting_store",))
+    responses, landing = TableFolder(spark, tables).api_responses, f"{wh.root}/_landing/api"
+    land_responses(responses, landing)
+    wh.replace("posting_store", upsert_responses(wh.table("posting_store"), read_landed_responses(spark, landing, responses.schema)))
+    return wh.table("posting_store").select(*S.STORE_COLUMNS)
+
+
+def persisted_stage(spark: SparkSession, tables: str) -> DataFrame:
+    """Store documents and valid feed rows in one staged set, read back from the written copy."""
+    t = TableFolder(spark, tables)
+    wh = Warehouse(spark, work_area(spark, "warehouse"))
+    return wh.write_intermediate("stage/rows", stage(t.posting_store, t.raw_postings).select(*STAGE_OUTPUT))
+
+
+def _appended(spark: SparkSession, tables: str, with_store: bool) -> StarIncrement:
+    """The increment, after its members and then its facts are appended to the star."""
+    t = TableFolder(spark, tables)
+    wh = seed_from_tables(spark, tables, names=STAR_TABLES)
+    staged, order = (stage(t.posting_store, t.raw_postings), STAGE_ORDER) if with_store else (stage(None, t.raw_postings), ORDER_COLUMNS)
+    inc = materialise_increment(wh, increment_of(wh, staged, "increment", order), "increment")
+    append_new_members(wh, inc.members, "append")
+    append_new_facts(wh, inc.facts, "append")
+    return inc
+
+
+def appended_members(spark: SparkSession, tables: str) -> DataFrame:
+    """The dimension members the feed adds, after they are appended."""
+    return _appended(spark, tables, with_store=False).members_long()
+
+
+def appended_feed_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact rows the feed adds, after members and facts are appended."""
+    return _appended(spark, tables, with_store=False).facts
+
+
+def appended_full_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact rows that store and feed add together, after members and facts are appended."""
+    return _appended(spark, tables, with_store=True).facts
