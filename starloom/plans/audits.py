@@ -36,13 +36,11 @@ def fact_orphan_keys(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_fact_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Job ids held by two or more fact rows, with the number of distinct rows among them."""
     fact = TableFolder(spark, tables).read("fact_job")
-    return (
-        fact.groupBy("job_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*fact.columns)).alias("n_distinct_rows"),
-        )
-        .where(F.col("n_rows") >= 2)
+    # Ids are counted first, so only the rows of repeated ones are compared whole.
+    repeated = fact.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows >= 2")
+    rows = fact.join(repeated, "job_id")
+    return rows.groupBy("job_id").agg(
+        F.first("n_rows").alias("n_rows"), F.count_distinct(F.struct(*fact.columns)).alias("n_distinct_rows")
     )
 
 

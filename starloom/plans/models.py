@@ -1,15 +1,15 @@
 """Models over the feed: impute missing schedule types, estimate yearly pay where none is given.
 
 Both use Spark ML with hashed features (``HashingTF``, ``FeatureHasher``), so
-no vocabulary or category list is gathered on the driver and training is the
-distributed gradient descent of the estimators. Each query holds out a
-deterministic share of the labelled rows and reports the model's held-out
-quality next to its predictions.
+no vocabulary is gathered on the driver and training is the distributed
+gradient descent of the estimators. Each query holds out a deterministic share
+of the labelled postings, all rows of a posting together, and reports the
+model's held-out quality next to its predictions.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,6 +29,9 @@ YEARLY_FACTOR = {"yearly": 1.0, "monthly": 12.0, "a week": 52.0, "a day": 260.0,
 
 HOLDOUT_SHARE = 0.2
 
+# A schedule type is predicted if at least this share of the labelled rows has it, so there are at most 1,000 classes.
+LEAST_SHARE = 0.001
+
 
 def _holdout(df: DataFrame, key: str) -> DataFrame:
     """Add ``_holdout``: a stable pseudo-random split on the row key, independent of partitioning."""
@@ -41,7 +44,8 @@ def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
 
     A multinomial logistic regression over TF-IDF of the words in title,
     description and extensions, trained on records that have a schedule type.
-    Columns: the record's position and job_id, the predicted type, the model's
+    Types too rare to learn are never predicted and count as errors. Columns:
+    the record's position and job_id, the predicted type, the model's
     probability for it, and the accuracy on held-out labelled records.
     """
     rows = valid_feed_rows(TableFolder(spark, tables).raw_postings)
@@ -50,29 +54,32 @@ def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
         "job_id",
         F.when(F.col("schedule_type") != "", F.col("schedule_type")).alias("label_text"),
         F.concat_ws(" ", "title", "description", "extensions").alias("text"),
-        F.concat_ws("#", "_file", F.col("_line").cast("string")).alias("_key"),
     )
     checkpoint_dir(spark)
-    rows = _holdout(rows, "_key").checkpoint()
+    rows = _holdout(rows, "job_id").checkpoint()
     labelled = rows.where(F.col("label_text").isNotNull())
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
+    per_type = labelled.groupBy("label_text").agg(F.count("*").alias("n"))
+    total = per_type.agg(F.sum("n")).scalar()
+    common = labelled.join(per_type.where(F.col("n") >= LEAST_SHARE * total).select("label_text"), "label_text", "left_semi")
+    indexer = StringIndexer(inputCol="label_text", outputCol="label")
     pipeline = Pipeline(
         stages=[
             indexer,
             RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, family="multinomial"),
         ]
     )
-    scored = pipeline.fit(labelled.where(~F.col("_holdout"))).transform
-    held = scored(labelled.where(F.col("_holdout")))
-    accuracy = held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy"))
-    model = pipeline.fit(labelled)
-    labels = model.stages[0].labels
-    to_text = IndexToString(inputCol="prediction", outputCol="schedule_type", labels=labels)
-    missing = rows.where(F.col("label_text").isNull())
-    predicted = to_text.transform(model.transform(missing.withColumn("label_text", F.lit(labels[0]))))
+
+    def predict(training: DataFrame, texts: DataFrame) -> DataFrame:
+        indexed, *scoring = pipeline.fit(training).stages
+        named = IndexToString(inputCol="prediction", outputCol="schedule_type", labels=indexed.labels)
+        return PipelineModel([*scoring, named]).transform(texts)
+
+    held = predict(common.where(~F.col("_holdout")), labelled.where("_holdout"))
+    accuracy = held.agg(F.avg((F.col("schedule_type") == F.col("label_text")).cast("double")).alias("holdout_accuracy"))
+    predicted = predict(common, rows.where(F.col("label_text").isNull()))
     out = predicted.select(
         *ORDER_COLUMNS,
         "job_id",
@@ -83,7 +90,7 @@ def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pay_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated yearly pay for each new feed posting without pay.
+    """Estimated yearly pay for each feed posting that has no pay on any row, loaded or new.
 
     Trained on loaded facts and feed postings with pay, converted to a yearly
     figure by period. Features: hashed title words plus hashed company, city,
@@ -109,8 +116,8 @@ def pay_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="title", outputCol="words", pattern="\\W+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="title_tf", numFeatures=1 << 12),
-            FeatureHasher(inputCols=["company_id", "city_id", "state_id", "schedule_type"], outputCol="keys", numFeatures=1 << 16),
+            HashingTF(inputCol="words", outputCol="title_tf", numFeatures=1 << 11),
+            FeatureHasher(inputCols=["company_id", "city_id", "state_id", "schedule_type"], outputCol="keys", numFeatures=1 << 14),
             VectorAssembler(inputCols=["title_tf", "keys"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50),
         ]
@@ -120,9 +127,11 @@ def pay_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
     ape = F.abs(F.exp("prediction") - F.col("yearly")) / F.col("yearly")
     error = held.agg(F.percentile_approx(ape, 0.5, 10_000).alias("holdout_median_ape"))
     model = pipeline.fit(prep)
-    unpaid = both.where(F.col("salary").isNull() & F.col("_from_feed")).select(*cols).fillna("", subset=["title"])
     # One row per posting: the smallest feature tuple, so the choice never depends on partitioning.
-    others = [c for c in cols if c != "job_id"]
-    unpaid = unpaid.groupBy("job_id").agg(F.min(F.struct(*others)).alias("_r")).select("job_id", "_r.*")
+    row = F.struct(*[c for c in cols if c != "job_id"])
+    unpaid = both.fillna("", subset=["title"]).groupBy("job_id").agg(
+        F.bool_or(F.col("salary").isNotNull() & ~F.isnan("salary")).alias("_paid"), F.min(F.when(F.col("_from_feed"), row)).alias("_r")
+    )
+    unpaid = unpaid.where(F.col("_r").isNotNull() & ~F.col("_paid")).select("job_id", "_r.*")
     estimates = model.transform(unpaid).select("job_id", F.exp("prediction").alias("estimated_yearly_pay"))
     return estimates.withColumn("holdout_median_ape", error.scalar())

@@ -87,8 +87,12 @@ def clean(staged: DataFrame, order: Sequence[str] = STAGE_ORDER) -> DataFrame:
     map pay periods; lower-case company, board, city and state; null NA words
     the lower-casing made. ``location`` is dropped; lineage columns are kept.
     """
-    lineage = [c for c in staged.columns if c not in S.STAGED_COLUMNS]
-    df = distinct_keep_first(staged, S.STAGED_COLUMNS, order)
+    return normalise(distinct_keep_first(staged, S.STAGED_COLUMNS, order))
+
+
+def normalise(df: DataFrame) -> DataFrame:
+    """The dimension text of staged rows as the star keys it, row by row (see ``clean``)."""
+    lineage = [c for c in df.columns if c not in S.STAGED_COLUMNS]
     city, state = split_location("location")
     df = df.select(
         *lineage,
