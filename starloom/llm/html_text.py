@@ -43,11 +43,14 @@ DROPPED = frozenset(
     "audio video dialog menu noembed noframes xmp".split()
 )
 DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|captcha|comments?|consent|cookies?|disqus|footer|login|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|reply|respond|search|share|sharing|"
-    r"sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|aside|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|"
+    r"cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|"
+    r"popup|promo|recommended|related|replies|reply|respond|search|share|sharing|side-?bar|signup|social|sponsored|subscribe|toolbar|topbar|"
+    r"widget)(?:$|[\s_-])",
     re.I,
 )
+#: Names of a page's own header, where no article is open yet.
+PAGE_HEADER_NAMES = re.compile(r"(?:^|\s)(?:(?:site|page|global|top|main)[_-]?)?header(?:$|\s)", re.I)
 #: An open element of the first kind ends where one of the second begins.
 _ENDS = {
     "p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -57,24 +60,30 @@ _ENDS = {
 
 
 class _Node:
-    """An element while the page is read: its path, and how much text stands in and outside links below it."""
+    """An element while the page is read: its path, how much text stands in and outside links below it, and the length of its title."""
 
-    __slots__ = ("tag", "path", "dropped", "first", "own", "linked")
+    __slots__ = ("tag", "path", "dropped", "first", "own", "linked", "title")
 
     def __init__(self, tag: str, path: str, dropped: bool, first: int):
         self.tag, self.path, self.dropped, self.first = tag, path, dropped, first
-        self.own = self.linked = 0
+        self.own = self.linked = self.title = 0
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path (its tag and classes without numbers), and whether its names rule it out."""
+def _step(tag: str, attributes: str, in_page: bool) -> tuple[str, bool]:
+    """An element's step in a path (its tag and classes without numbers), and whether its names rule it out.
+
+    ``in_page``: the element stands directly in the page or in one wrapper, where a header is the page's own.
+    """
     if not attributes:
         return tag, False
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
     if not names:
         return tag, False
     classes = sorted({re.sub("[0-9]+", "", c) for c in names.get("class", "").split()} - {""})
-    return ".".join([tag, *classes]), any(DROPPED_NAMES.search(n) for n in names.values())
+    # siteFooter counts as site-Footer.
+    words = [re.sub("(?<=[a-z])(?=[A-Z])", "-", n) for n in names.values()]
+    ruled_out = any(DROPPED_NAMES.search(n) or (in_page and PAGE_HEADER_NAMES.search(n)) for n in words)
+    return ".".join([tag, *classes]), ruled_out
 
 
 class Page:
@@ -132,9 +141,11 @@ class Page:
         if tag in VOID:
             return
         above = self._open[-1]
-        step, ruled_out = _step(tag, attributes)
         # A header inside an article may hold its title; one outside is the page's own.
-        page_header = tag == "header" and not re.search(r"/(article|main)\b", above.path)
+        in_article = re.search(r"/(article|main)\b", above.path)
+        page_header = tag == "header" and not in_article
+        around = re.sub(r"^(/html)?(/body[^/]*)?", "", above.path)
+        step, ruled_out = _step(tag, attributes, tag == "div" and not in_article and around.count("/") < 2)
         dropped = above.dropped or tag in DROPPED or page_header or (ruled_out and tag not in ("html", "body"))
         path = above.path if tag in INLINE else f"{above.path}/{step}"
         self._open.append(_Node(tag, path, dropped, len(self.blocks)))
@@ -157,10 +168,20 @@ class Page:
             self._break()
         self._links -= node.tag == "a"
         above = self._open[-1]
+        if node.tag == "h1":
+            # A title is no less a title for being a link.
+            node.title, node.linked = node.own, 0
+        share = 0.5 if node.tag == "article" else 0.9
+        if node.title and (node.tag == "header" or node.own <= 2 * node.title):
+            # Little but the title so far: its text is still to come, beside this element.
+            above.title = node.title
+        elif node.title:
+            share = 0.5
         if node.tag in CONTAINERS and not node.dropped:
             self.containers.append((node.path, node.own - 2.0 * node.linked, node.first, len(self.blocks)))
             # What a container holds counts for those around it, but less, so that the innermost one with the whole text wins.
-            above.own += int(0.9 * node.own)
+            # An article element and one that begins with the title are whole only with all they hold, and little around them counts.
+            above.own += node.own if above.tag == "article" or above.title else int(share * node.own)
         else:
             above.own += node.own
         above.linked += node.linked

@@ -20,6 +20,20 @@ def test_everything_around_the_article_is_left_out():
     assert text(html) == "Title & more\n\nOne two three four\n\nFive <six> é\n\na\n\nb"
 
 
+def test_a_title_beside_its_text_belongs_to_the_article():
+    words = "many words of the story " * 20
+    whole = f"Title\n\n{words.strip()}"
+    side = f'<div class="box"><p>{"unmarked text beside it " * 4}</p></div>'
+    for page in (
+        "<div class='wrap'><div class='post'><h1>Title</h1><div class='text'><p>{}</p></div></div>{}</div>",
+        "<div class='post'><div class='head'><h1><a href='/1'>Title</a></h1></div><div class='text'><p>{}</p></div></div>{}",
+        "<article><h2>Title</h2><div class='text'><p>{}</p></div></article>{}",
+        "<div id='header'><h1>Site</h1></div><main><article><header><h1>Title</h1></header><section><p>{}</p></section></article>{}</main>",
+        "<div class='siteHeader'><h1>Site</h1></div><div class='post'><h1>Title</h1><p>{}</p><div class='readerComments'>me too</div></div>{}",
+    ):
+        assert text(f"<html><body>{page.format(words, side)}</body></html>") == whole
+
+
 def test_words_that_only_contain_a_dropped_name_stay():
     assert text('<body><div class="shadow reader-adapted">some words here</div></body>') == "some words here"
 
