@@ -6,6 +6,10 @@ scores its containers by the text they hold outside links and names the best
 one by its path of tags and classes, without numbers and positions. The hosts'
 pages vote on these paths in Spark, and each page's text is then taken from the
 path that won on its host. A page without that path keeps its own best one.
+
+Names such as comments or sidebar rule an element out, but templates also give
+them to wrappers around the article. An element that holds most of a page's
+text therefore stays, unless it is plainly named as something beside the article.
 """
 
 from __future__ import annotations
@@ -37,9 +41,9 @@ INLINE = frozenset(
 )
 #: Elements that may hold a page's main text.
 CONTAINERS = frozenset("article main section div td body".split())
-#: Elements that are never part of it, and words in a class, id or role that say the same of any element.
+#: Elements that are never part of it, and words in a class, id or role that say the same of an element without most of the text.
 DROPPED = frozenset(
-    "nav footer aside form script style noscript template head title button select option textarea iframe object svg canvas "
+    "nav footer aside script style noscript template head title button select option textarea iframe object svg canvas "
     "audio video dialog menu noembed noframes xmp".split()
 )
 DROPPED_NAMES = re.compile(
@@ -49,6 +53,12 @@ DROPPED_NAMES = re.compile(
     r"widget)(?:$|[\s_-])",
     re.I,
 )
+#: Names that tell what else a page has, or that a page builder gives to all it places.
+STATES = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S)|elementor-widget(?:-(?:container|wrap))?(?![^\s-]))", re.I
+)
+#: Words that, beside dropped ones, leave a name's meaning as it is: a comments-area holds comments, a sidebar-layout may hold all.
+_PLAIN = frozenset("area articles bar block body box container content form inner item items list main page post posts reader readers section site stories text thread user wrap wrapper".split())
 #: Names of a page's own header, where no article is open yet.
 PAGE_HEADER_NAMES = re.compile(r"(?:^|\s)(?:(?:site|page|global|top|main)[_-]?)?header(?:$|\s)", re.I)
 #: An open element of the first kind ends where one of the second begins.
@@ -60,36 +70,56 @@ _ENDS = {
 
 
 class _Node:
-    """An element while the page is read: its path, how much text stands in and outside links below it, and the length of its title."""
+    """An element while the page is read: its path, how much text stands in and outside links below it, and the length of its title.
+
+    ``never``: it can't be part of the main text. ``doubt``: its name or tag speaks against it; ``beside``: plainly so.
+    ``plain`` and ``every`` count its text outside links, without and with what stands in elements plainly beside the article.
+    """
 
-    __slots__ = ("tag", "path", "dropped", "first", "own", "linked", "title")
+    __slots__ = ("tag", "path", "dropped", "first", "own", "linked", "title", "at", "never", "doubt", "beside", "headed", "plain", "every")
 
-    def __init__(self, tag: str, path: str, dropped: bool, first: int):
+    def __init__(self, tag: str, path: str, dropped: bool, first: int, at: int = 0, never: bool = False, doubt: bool = False, beside: bool = False):
         self.tag, self.path, self.dropped, self.first = tag, path, dropped, first
-        self.own = self.linked = self.title = 0
+        self.at, self.never, self.doubt, self.beside = at, never, doubt, beside
+        self.own = self.linked = self.title = self.plain = self.every = 0
+        self.headed = tag == "h1"
 
 
-def _step(tag: str, attributes: str, in_page: bool) -> tuple[str, bool]:
-    """An element's step in a path (its tag and classes without numbers), and whether its names rule it out.
+def _plainly_beside(name: str) -> bool:
+    """Whether a class, id or role says nothing but that the element is beside the article. A widget can be anything."""
+    parts = [p for p in re.split("[_-]+", re.sub("[0-9]+", "", name.lower()).replace("side-bar", "sidebar")) if p and p not in _PLAIN]
+    return bool(parts) and all(p != "widget" and DROPPED_NAMES.search(p) for p in parts)
+
+
+def _step(tag: str, attributes: str, in_page: bool) -> tuple[str, bool, bool]:
+    """An element's step in a path (its tag and classes without numbers), whether its names speak against it, and whether plainly so.
 
     ``in_page``: the element stands directly in the page or in one wrapper, where a header is the page's own.
     """
     if not attributes:
-        return tag, False
+        return tag, False, False
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
     if not names:
-        return tag, False
+        return tag, False, False
     classes = sorted({re.sub("[0-9]+", "", c) for c in names.get("class", "").split()} - {""})
     # siteFooter counts as site-Footer.
-    words = [re.sub("(?<=[a-z])(?=[A-Z])", "-", n) for n in names.values()]
-    ruled_out = any(DROPPED_NAMES.search(n) or (in_page and PAGE_HEADER_NAMES.search(n)) for n in words)
-    return ".".join([tag, *classes]), ruled_out
+    words = [STATES.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", n)) for n in names.values()]
+    doubt = any(DROPPED_NAMES.search(n) or (in_page and PAGE_HEADER_NAMES.search(n)) for n in words)
+    return ".".join([tag, *classes]), doubt, doubt and any(_plainly_beside(w) for n in words for w in n.split())
 
 
 class Page:
     """The blocks of a page's text and its containers: for each, the path, the score, and the range of its blocks."""
 
     def __init__(self, html: str):
+        self._read(html, frozenset())
+        if held := self._holding_most():
+            self._read(html, held)
+
+    def _read(self, html: str, held: frozenset[int]) -> None:
+        """Reads the page; elements that start at a position in ``held`` are not ruled out by name or as a form."""
+        self._held = held
+        self._doubts: list[_Node] = []
         self.blocks: list[str] = []
         self.containers: list[tuple[str, float, int, int]] = []
         self._line: list[str] = []
@@ -103,7 +133,7 @@ class Page:
                 if m[1]:
                     self._end(tag)
                 else:
-                    self._start(tag, m[3])
+                    self._start(tag, m[3], m.start())
                     if tag in RAW:
                         end = re.compile(f"</{tag}", re.I).search(html, at)
                         at = end.start() if end else len(html)
@@ -112,10 +142,23 @@ class Page:
             self._close()
         self._break()
 
+    def _holding_most(self) -> frozenset[int]:
+        """Where elements start that are ruled out by name or as a form, but hold most of the page's text outside links."""
+        page = self._open[0]
+        if page.plain:
+            return frozenset(n.at for n in self._doubts if not n.beside and 2 * n.plain > page.plain)
+        return frozenset(n.at for n in self._doubts if 2 * n.every > page.every)
+
     def _text(self, text: str) -> None:
-        if text and not self._open[-1].dropped:
+        node = self._open[-1]
+        if not text or node.never:
+            return
+        n = len(text) - text.count(" ")
+        if not self._links and not text.isspace():
+            node.plain += n
+            node.every += n
+        if not node.dropped:
             self._line.append(text)
-            node, n = self._open[-1], len(text) - text.count(" ")
             node.own += n
             node.linked += n if self._links else 0
 
@@ -126,7 +169,7 @@ class Page:
             if block:
                 self.blocks.append(block)
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, at: int) -> None:
         while tag in _ENDS.get(self._open[-1].tag, ()):
             self._close()
         if tag not in INLINE:
@@ -145,10 +188,12 @@ class Page:
         in_article = re.search(r"/(article|main)\b", above.path)
         page_header = tag == "header" and not in_article
         around = re.sub(r"^(/html)?(/body[^/]*)?", "", above.path)
-        step, ruled_out = _step(tag, attributes, tag == "div" and not in_article and around.count("/") < 2)
-        dropped = above.dropped or tag in DROPPED or page_header or (ruled_out and tag not in ("html", "body"))
+        step, doubt, beside = _step(tag, attributes, tag == "div" and not in_article and around.count("/") < 2)
+        doubt = tag == "form" or (doubt and tag not in ("html", "body"))
+        never = above.never or tag in DROPPED or page_header
+        dropped = above.dropped or never or (doubt and at not in self._held)
         path = above.path if tag in INLINE else f"{above.path}/{step}"
-        self._open.append(_Node(tag, path, dropped, len(self.blocks)))
+        self._open.append(_Node(tag, path, dropped, len(self.blocks), at, never, doubt, doubt and beside))
         self._links += tag == "a"
 
     def _end(self, tag: str) -> None:
@@ -168,6 +213,14 @@ class Page:
             self._break()
         self._links -= node.tag == "a"
         above = self._open[-1]
+        if not node.never:
+            # What holds the page's title is not beside the article.
+            node.beside = node.beside and not node.headed
+            above.headed = above.headed or node.headed
+            above.plain += 0 if node.beside else node.plain
+            above.every += node.every
+            if node.doubt:
+                self._doubts.append(node)
         if node.tag == "h1":
             # A title is no less a title for being a link.
             node.title, node.linked = node.own, 0

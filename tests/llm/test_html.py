@@ -38,6 +38,37 @@ def test_words_that_only_contain_a_dropped_name_stay():
     assert text('<body><div class="shadow reader-adapted">some words here</div></body>') == "some words here"
 
 
+def test_a_wrapper_with_most_of_the_text_stays_whatever_its_name():
+    story = "many words of the story " * 20
+    whole = f"Title\n\n{story.strip()}"
+    for wrapper in (
+        "<div class='content has-sidebar'>{}</div>",
+        "<article class='post comments-open'>{}</article>",
+        "<div class='elementor-widget'>{}</div>",
+        "<div class='text-widget'>{}</div>",
+        "<div class='layout-sidebar-left'><div class='post'>{}</div><div class='sidebar'>side</div></div>",
+        "<form id='aspnetForm' action='/'><input type='hidden'>{}</form>",
+        "<form><div class='widget'><div class='post'>{}</div></div></form>",
+        "<div class='discussion'>{}</div>",
+    ):
+        page = wrapper.format(f"<h1>Title</h1><p>{story}</p>")
+        assert text(f"<html><body><nav>menu</nav>{page}<div class='newsletter'>write to us</div></body></html>") == whole, wrapper
+
+
+def test_text_in_several_widgets_of_a_page_builder_is_whole():
+    widget = "<div class='elementor-widget elementor-widget-text-editor'><div class='elementor-widget-container'><p>{}</p></div></div>"
+    parts = [f"part {i} of the story " * 5 for i in range(4)]
+    assert text(f"<body><article>{''.join(map(widget.format, parts))}</article></body>") == "\n\n".join(p.strip() for p in parts)
+
+
+def test_comments_and_notices_longer_than_the_article_are_left_out():
+    for name in ("comments", "comments-area", "readerComments", "cookie-notice", "related-posts", "sidebar"):
+        beside = f"<div class='{name}'><h2>More</h2><p>{'words of others ' * 50}</p></div>"
+        for wrapper in ("<div class='post'>{}</div>", "<div class='content has-sidebar'>{}</div>", "<form>{}</form>"):
+            assert text(f"<body>{wrapper.format('<p>a short story</p>' + beside)}</body>") == "a short story", (name, wrapper)
+            assert text(f"<body>{beside}{wrapper.format('<p>a short story</p>')}</body>") == "a short story", (name, wrapper)
+
+
 def test_broken_markup():
     assert text("<article><p><b>first<br><p>second</p></article>") == "first\n\nsecond"
     assert text("<article><p>a &amp b < c</p><p title='x>y'>d") == "a & b < c\n\nd"
