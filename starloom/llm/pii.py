@@ -2,8 +2,8 @@
 
 Four kinds are reported wherever they stand: e-mail addresses, IPv4 addresses,
 card numbers that pass the Luhn check, and international phone numbers. Three
-weaker kinds need more evidence: bank accounts (IBAN) must pass the mod-97
-check, while shorter card numbers and national phone numbers are reported only
+weaker kinds need more evidence: bank accounts (IBAN) must have their country's
+length and pass the mod-97 check, while shorter card numbers and national phone numbers are reported only
 with a telling word close before them.
 """
 
@@ -28,7 +28,20 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+
+#: Characters of an account number in each country that has them.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
 
 #: Characters before a span in which a telling word counts.
 CONTEXT_CHARS = 40
@@ -72,6 +85,17 @@ def _emails(text: str):
             yield start, end
 
 
+def _accounts(text: str):
+    end = 0
+    for m in _IBAN.finditer(text):
+        if m.start() >= end and m[1] in IBAN_LENGTHS:
+            # What follows may look like more of the number, so its country says where it ends.
+            rest = _REST[IBAN_LENGTHS[m[1]]].match(text, m.end())
+            if rest and mod97((m[0] + rest[0]).replace(" ", "")):
+                end = rest.end()
+                yield m.start(), end
+
+
 def find_personal(text: str) -> list[Span]:
     """All personal data in a text, by kind and then start."""
     found: list[Span] = []
@@ -100,10 +124,8 @@ def find_personal(text: str) -> list[Span]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 add("phone", *m.span())
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if len(account) <= 34 and mod97(account):
-            add("iban", *m.span())
+    for start, end in _accounts(text):
+        add("iban", start, end)
     taken = [(s.start, s.end) for s in found]
     for (start, end), digits in shorter:
         if not any(a < end and start < b for a, b in taken):
