@@ -5,13 +5,17 @@ that programs are made of, so it adds few bytes to their compressed form. A
 random key adds almost all of its own length. Candidates that stand behind a
 sensitive word are therefore compressed with zstandard, primed with a
 dictionary of identifiers and the text before them; those that compression
-hardly shortens are reported.
+hardly shortens are reported. A long word that stands nowhere else would look
+new too, so for strings without digits the size in a code for the letter pairs
+of words counts as well.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
+from math import log2
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +57,64 @@ IDENTIFIERS = (
     "trigger true type undefined union unique unit update upload user username utils validate value variable vector version "
     "view visible void volume warning web width window worker write 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 )
+#: Words whose letter pairs are those of prose in several languages.
+PROSE = (
+    "although another because between community consequently development different environmental establishment government "
+    "however important independent international knowledge management misunderstanding nevertheless organisation particularly "
+    "possibility professional relationship responsibility something straightforward sustainable temperature themselves "
+    "throughout traditional understanding university which without wonderful yesterday father mother weather highway friendship "
+    "abschnitt arbeitsplatz aufmerksamkeit ausschuss bedeutung beschreibung bundesregierung datenschutz durchschnittlich "
+    "entscheidung entwicklung erfahrung forschung freundschaft gesellschaft geschwindigkeit gesundheit grundlage herausforderung "
+    "jahrhundert krankenhaus landwirtschaft menschen nachrichten rechtsanwalt schwierigkeiten selbstverwaltung sicherheit "
+    "staatsangehoerigkeit unterschied verantwortung versicherung verwaltung vorstellung wahrscheinlich wirtschaft wissenschaft zusammenarbeit zwischen "
+    "aujourd appartement automatiquement bibliotheque changement communication connaissance developpement enseignement "
+    "environnement gouvernement heureusement investissement malheureusement naturellement nouvelle particulierement pourquoi "
+    "quelque renseignement travailleur toujours vraisemblablement "
+    "actualmente administracion ayuntamiento comportamiento conocimiento desarrollo empresa entonces establecimiento "
+    "funcionamiento investigadores mientras naturaleza necesidad posibilidad siguiente trabajadores universidad verdaderamente "
+    "abbastanza amministrazione cittadinanza comunicazione conoscenza generalmente insegnamento probabilmente ragazzi "
+    "aanvraag belangrijk bijvoorbeeld gemeenschap gebruikers maatschappij mogelijkheid ontwikkeling overeenkomst samenwerking verzekering "
+    "desenvolvimento conhecimento trabalho informacoes"
+)
+_LETTERS = " abcdefghijklmnopqrstuvwxyz"
+#: Bytes that a random letter carries. Behind prose, compression gets close to them, however new the string is.
+LETTER_BYTES = log2(26) / 8
 #: Compressed bytes that a candidate must add for each of its characters.
 NOVEL_FROM = 0.7
 
 
+class LetterPairs:
+    """The size of a string without digits in an ideal code for words: a letter costs what it is rarely seen behind the one before."""
+
+    #: Share of the code that is kept for pairs never seen, and bits to tell separators apart and to change between cases or keep one.
+    UNSEEN, SEPARATOR, CHANGE, KEEP = 0.1, 2.0, 3.0, 0.2
+
+    def __init__(self, words: str):
+        text = f" {re.sub('[^a-z]+', ' ', words.lower())} "
+        pairs, firsts = Counter(zip(text, text[1:])), Counter(text[:-1])
+        self._bits = {
+            (a, b): -log2((1 - self.UNSEEN) * pairs[a, b] / max(firsts[a], 1) + self.UNSEEN / len(_LETTERS)) for a in _LETTERS for b in _LETTERS
+        }
+
+    def bytes(self, string: str) -> float:
+        bits, before, upper = 0.0, " ", string[:1].isupper()
+        for c in string:
+            letter = c.lower() if c.lower() in _LETTERS else " "
+            bits += self._bits[before, letter]
+            if letter == " ":
+                bits += self.SEPARATOR
+            else:
+                bits += self.KEEP if c.isupper() == upper else self.CHANGE
+                upper = c.isupper()
+            before = letter
+        return bits / 8
+
+
 class Novelty:
     """Measures what a string adds to the compressed size of the text before it."""
 
     def __init__(self, dictionary: str = IDENTIFIERS):
+        self._pairs = LetterPairs(f"{dictionary.partition(' 0123')[0]} {PROSE}")
         camel = "".join(w.capitalize() for w in dictionary.split())
         primer = zstandard.ZstdCompressionDict(f"{dictionary} {camel}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compress = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False).compress
@@ -68,7 +122,10 @@ class Novelty:
     def of(self, context: str, candidate: str) -> float:
         """Added bytes for each character: near 0 for what was there before, near 1 for random letters and digits."""
         before = context.encode()
-        return (len(self._compress(before + candidate.encode())) - len(self._compress(before))) / len(candidate)
+        added = len(self._compress(before + candidate.encode())) - len(self._compress(before))
+        if not re.search("[0-9]", candidate):
+            added = min(added / LETTER_BYTES, self._pairs.bytes(candidate))
+        return added / len(candidate)
 
 
 def secret_finder() -> Callable[[str], list[Span]]:
@@ -80,17 +137,15 @@ def secret_finder() -> Callable[[str], list[Span]]:
         found += [Span("hex", *m.span(), 1.0) for m in _HEX.finditer(text)]
         base, end = [(s.start, s.end) for s in found], 0
         for word in _SENSITIVE.finditer(text):
-            m = _CANDIDATE.search(text, max(word.end(), end), word.end() + REACH)
-            if not m or any(a < m.end() and m.start() < b for a, b in base):
-                continue
-            # The search stops at its reach, the candidate goes on to its own end.
-            m = _CANDIDATE.match(text, m.start())
-            end = m.end()
-            if not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0]):
-                continue
-            score = novelty.of(text[max(0, m.start() - CONTEXT_CHARS) : m.start()], m[0])
-            if score >= NOVEL_FROM:
-                found.append(Span("novel", m.start(), m.end(), round(min(score, 1.0), 2)))
+            while m := _CANDIDATE.search(text, max(word.end(), end), word.end() + REACH):
+                # The search stops at its reach, the candidate goes on to its own end.
+                m = _CANDIDATE.match(text, m.start())
+                end = m.end()
+                if any(a < end and m.start() < b for a, b in base) or not re.search("[A-Za-z]", m[0]):
+                    continue
+                score = novelty.of(text[max(0, m.start() - CONTEXT_CHARS) : m.start()], m[0])
+                if score >= NOVEL_FROM:
+                    found.append(Span("novel", m.start(), end, round(min(score, 1.0), 2)))
         return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
     return find
