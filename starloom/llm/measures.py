@@ -39,8 +39,8 @@ def _seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.
     return later, often
 
 
-def repeated_lines(words: Words) -> np.ndarray:
-    """Lines of each text that hold a word and equal an earlier line."""
+def _full_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of each line that holds a word."""
     breaks = np.flatnonzero(words.data == 0x0A)
     starts = np.unique(np.concatenate([words.bounds[:-1], breaks + 1]))
     starts = starts[starts < len(words.data)]
@@ -49,7 +49,17 @@ def repeated_lines(words: Words) -> np.ndarray:
     ends = ends - (words.data[ends - 1] == 0x0A) if len(ends) else ends
     full = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[full], ends[full]
-    owner = np.searchsorted(words.bounds, starts, "right") - 1
+    return starts, ends, np.searchsorted(words.bounds, starts, "right") - 1
+
+
+def full_lines(words: Words) -> np.ndarray:
+    """Lines of each text that hold a word."""
+    return np.bincount(_full_lines(words)[2], minlength=len(words.counts))
+
+
+def repeated_lines(words: Words) -> np.ndarray:
+    """Lines of each text that hold a word and equal an earlier line."""
+    starts, ends, owner = _full_lines(words)
     later, _ = _seen_before(owner, run_hashes(_BYTE_VALUES[words.data], starts, ends, _BYTE_BASE))
     return np.bincount(owner[later], minlength=len(words.counts))
 

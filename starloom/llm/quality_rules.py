@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.measures import characters_in_words, in_repeated_windows, per_text, repeated_lines, symbols
+from starloom.llm.measures import characters_in_words, full_lines, in_repeated_windows, per_text, repeated_lines, symbols
 from starloom.llm.words import Words, slices
 from starloom.session import checkpoint_dir
 from starloom.sources.tables import read_table
@@ -23,8 +23,8 @@ from starloom.sources.tables import read_table
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Ratios under the adaptive limits. The number is the least distance between a limit and the quartile
-#: it is measured from: differences below it are ordinary in any text.
-RATIOS = {"word_length": 2.5, "symbol_share": 0.25, "repeat_share": 0.4, "dup_line_share": 0.1}
+#: it is measured from: differences below it are ordinary in any text. Good texts repeat up to a third of their lines.
+RATIOS = {"word_length": 2.5, "symbol_share": 0.25, "repeat_share": 0.4, "dup_line_share": 0.4}
 #: Ratios of which too little counts as well.
 TWO_SIDED = ("word_length",)
 #: Interquartile ranges from the quartile to the limit, and documents that a group needs for limits of its own.
@@ -32,7 +32,7 @@ REACH, LEAST_DOCUMENTS = 4.0, 100
 
 
 def text_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` without its text, with the counts of ``COUNTS`` for each row."""
+    """``docs`` without its text, with the counts of ``COUNTS`` for each row, and ``n_lines``, its lines with a word."""
     others = [c for c in docs.columns if c != text_col]
     docs = docs.select(*others, text_col)
 
@@ -41,12 +41,12 @@ def text_counts(docs: DataFrame, text_col: str) -> DataFrame:
             for row, texts in slices(batch.column(len(others))):
                 words = Words(texts)
                 repeated = in_repeated_windows(words, words.hashes())
-                counts = [words.counts, characters_in_words(words), symbols(words), repeated_lines(words), per_text(repeated, words.first)]
+                counts = [words.counts, characters_in_words(words), symbols(words), repeated_lines(words), per_text(repeated, words.first), full_lines(words)]
                 passed = batch.slice(row, len(texts)).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*passed, *[pa.array(c, pa.int64()) for c in counts]], [*others, *COUNTS])
+                yield pa.RecordBatch.from_arrays([*passed, *[pa.array(c, pa.int64()) for c in counts]], [*others, *COUNTS, "n_lines"])
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]]
-    return docs.mapInArrow(count, ", ".join([*kinds, *[f"{c} long" for c in COUNTS]]))
+    return docs.mapInArrow(count, ", ".join([*kinds, *[f"{c} long" for c in (*COUNTS, "n_lines")]]))
 
 
 def _ratios() -> dict[str, Column]:
@@ -55,7 +55,7 @@ def _ratios() -> dict[str, Column]:
         "word_length": F.col("word_chars") / words,
         "symbol_share": F.col("n_symbols") / words,
         "repeat_share": F.col("n_repeat_words") / words,
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     }
 
 

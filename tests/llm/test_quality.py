@@ -56,6 +56,19 @@ def test_limits_follow_the_source(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_repeated_lines_are_a_share_of_all_lines(spark):
+    r = random.Random(4)
+    lines = [prose(r, 40) for _ in range(12)]
+    rows = [(i, prose(r, 120), "en", "prose") for i in range(150)]
+    rows.append((1000, "\n".join([*lines, *lines[:2]]), "en", "prose"))
+    # Five of eleven lines repeat, but a long one among them holds most of the words.
+    short = [prose(r, 11) for _ in range(5)]
+    rows.append((1001, "\n".join([*short, *short, prose(r, 200)]), "en", "prose"))
+    got = {x.doc_id: x for x in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[1000].kept
+    assert not got[1001].base_failed and got[1001].failed_rules == ["dup_line_share"]
+
+
 def test_classifier_agrees_with_labels_it_never_saw(spark, sf001):
     docs = read_table(spark, sf001, "documents", ["doc_id", "text"])
     labels = {r.doc_id: r.quality for r in read_table(spark, sf001, "labels").collect()}
