@@ -29,8 +29,8 @@ YEARLY_FACTOR = {"yearly": 1.0, "monthly": 12.0, "a week": 52.0, "a day": 260.0,
 
 HOLDOUT_SHARE = 0.2
 
-# A schedule type is predicted if at least this share of the labelled rows has it, so there are at most 1,000 classes.
-LEAST_SHARE = 0.001
+# A schedule type is learned from so many examples on; in a small table, this share of the labelled rows is enough.
+LEAST_EXAMPLES, LEAST_SHARE = 10, 0.001
 
 
 def _holdout(df: DataFrame, key: str) -> DataFrame:
@@ -39,12 +39,19 @@ def _holdout(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_holdout", bucket < F.lit(int(HOLDOUT_SHARE * 1000)))
 
 
+def with_learnable_types(labelled: DataFrame) -> DataFrame:
+    """The labelled rows whose ``label_text`` has enough examples to learn it, however large the table is."""
+    per_type = labelled.groupBy("label_text").agg(F.count("*").alias("n"))
+    least = min(LEAST_EXAMPLES, LEAST_SHARE * labelled.count())
+    return labelled.join(per_type.where(F.col("n") >= least).select("label_text"), "label_text", "left_semi")
+
+
 def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted schedule type for each valid feed record that lacks one.
 
     A multinomial logistic regression over TF-IDF of the words in title,
     description and extensions, trained on records that have a schedule type.
-    Types too rare to learn are never predicted and count as errors. Columns:
+    Types with too few examples to learn are never predicted and count as errors. Columns:
     the record's position and job_id, the predicted type, the model's
     probability for it, and the accuracy on held-out labelled records.
     """
@@ -58,9 +65,7 @@ def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
     checkpoint_dir(spark)
     rows = _holdout(rows, "job_id").checkpoint()
     labelled = rows.where(F.col("label_text").isNotNull())
-    per_type = labelled.groupBy("label_text").agg(F.count("*").alias("n"))
-    total = per_type.agg(F.sum("n")).scalar()
-    common = labelled.join(per_type.where(F.col("n") >= LEAST_SHARE * total).select("label_text"), "label_text", "left_semi")
+    common = with_learnable_types(labelled)
     indexer = StringIndexer(inputCol="label_text", outputCol="label")
     pipeline = Pipeline(
         stages=[

@@ -9,6 +9,7 @@ from starloom.operators.dedup import first_per_key
 from starloom.operators.documents import fold_updates
 from starloom.operators.graph import connected_components
 from starloom.operators.similarity import similar_pairs, word_shingles
+from starloom.plans.models import with_learnable_types
 
 STORE_SCHEMA = "_id string, a string, b array<string>, c struct<x:string,y:string>, timestamp timestamp_ntz"
 UPD_SCHEMA = "_id string, a string, b array<string>, c struct<x:string,y:string>, fetched_at timestamp_ntz, rid bigint, pos int"
@@ -135,3 +136,13 @@ def test_similar_pairs_finds_near_copies_and_scores_exactly(spark):
     assert set(want) <= set(got)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
     assert all(v >= 0.8 for v in got.values())
+
+
+def test_types_with_enough_examples_are_learned_from_large_tables_too(spark):
+    def learned(rare, common):
+        label = F.when(F.col("id") < rare, "Seasonal").otherwise("Full-time").alias("label_text")
+        return {r.label_text: r.n for r in with_learnable_types(spark.range(rare + common).select(label)).groupBy("label_text").agg(F.count("*").alias("n")).collect()}
+
+    assert learned(12, 50_000) == {"Seasonal": 12, "Full-time": 50_000}
+    assert learned(1, 200) == {"Seasonal": 1, "Full-time": 200}
+    assert learned(2, 50_000) == {"Full-time": 50_000}
