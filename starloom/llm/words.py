@@ -107,6 +107,16 @@ class Words:
         return run_hashes(_BYTE_VALUES[self.data], self.starts, self.ends, _BYTE_BASE)
 
 
+def word_strings(words: Words) -> pa.Array:
+    """The words themselves, one after the other."""
+    inside = np.zeros(len(words.data) + 1, np.int8)
+    inside[words.starts] += 1
+    inside[words.ends] -= 1
+    solid = np.cumsum(inside, dtype=np.int8)[:-1].astype(bool)
+    offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    return pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(words.data[solid]))
+
+
 def window_starts(counts: np.ndarray, width: int) -> np.ndarray:
     """Where the runs of ``width`` words inside one text begin, for texts of ``counts`` words in a row."""
     inside = np.maximum(counts - width + 1, 0)
