@@ -36,25 +36,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _powers(base: int, log_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``base**k`` and its inverse modulo 2**64, for ``k`` below ``2**log_size``."""
-    out = []
-    for b in (base, pow(base, -1, 2**64)):
-        p = np.full(1 << log_size, b, np.uint64)
-        p[0] = 1
-        out.append(np.cumprod(p, dtype=np.uint64))
-    return out[0], out[1]
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base**k`` modulo 2**64 for k below 2**16, and for the multiples of 2**16 below 2**32."""
+    low, high = np.full(2**16, base, np.uint64), np.full(2**16, pow(base, 2**16, 2**64), np.uint64)
+    low[0] = high[0] = 1
+    return np.cumprod(low, dtype=np.uint64), np.cumprod(high, dtype=np.uint64)
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A hash of ``values[start:end]`` for every pair of ``starts`` and ``ends``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    log_size = max(16, int(len(values)).bit_length())
-    power, inverse = _powers(base, log_size) if log_size <= 22 else _powers.__wrapped__(base, log_size)
+    low, high = _powers(base)
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[: len(values)], dtype=np.uint64, out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    for n, at in enumerate(range(0, len(values), len(low))):
+        part = values[at : at + len(low)]
+        np.multiply(part, low[: len(part)] * high[n], out=total[at + 1 : at + 1 + len(part)])
+    np.cumsum(total, out=total)
+    low, high = _powers(pow(base, -1, 2**64))
+    inverse = low[starts & 0xFFFF] * high[starts >> 16]
+    return mix((total[ends] - total[starts]) * inverse + (ends - starts).astype(np.uint64))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
