@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _NO_RANK = np.int32(2**31 - 1)
 _ROWS_OUT = 500
 #: Text whose distinct pieces are merged together. More text shares more pieces, but takes about 20 times its size in memory.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 class Vocabulary:
@@ -185,32 +186,60 @@ def _with_column(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*docs.schema.fields, T.StructField(name, kind)])
 
 
-def encode(docs: DataFrame, text_col: str, rank_file: bytes, pattern: str = SPLIT, ids_col: str = "token_ids") -> DataFrame:
+def _encoded(vocabulary: Vocabulary, split: regex.Pattern, batch: pa.RecordBatch, text_at: int) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """The batch in parts of a few rows, each with the token ids of its texts."""
+    for start, texts in slices(batch.column(text_at), BATCH_BYTES):
+        stretches, stretch, counts = _split(texts, split)
+        ids, ends = _stretch_tokens(vocabulary, stretches)
+        at = np.append(0, np.cumsum(counts))
+        for row in range(0, len(texts), _ROWS_OUT):
+            end = min(row + _ROWS_OUT, len(texts))
+            own = stretch[at[row] : at[end]]
+            lengths = ends[own + 1] - ends[own]
+            bounds = np.append(0, np.cumsum(lengths))[at[row : end + 1] - at[row]]
+            column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[_gather(ends[own], lengths)], pa.int32()))
+            yield batch.slice(start + row, end - row), column
+
+
+def _decoded(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
+    """The bytes that each list of token ids stands for; null for null."""
+    ids = lists.flatten().to_numpy()
+    counts = np.array(lists.value_lengths().fill_null(0), np.int64)
+    lengths = vocabulary.lengths[ids]
+    data = vocabulary.data[_gather(vocabulary.offsets[ids], lengths)]
+    bounds = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))].astype(np.int32)
+    valid = None if not lists.null_count else pa.array(lists.is_valid()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [valid, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def encode(
+    docs: DataFrame, text_col: str, rank_file: bytes, pattern: str = SPLIT, ids_col: str = "token_ids", lossless_col: str | None = None
+) -> DataFrame:
     """``docs`` with a column of token ids (``array<int>``) for ``text_col``; all other columns pass through.
 
     ``rank_file`` holds the tokenizer's ranks, ``pattern`` how it splits texts.
     Special tokens are not recognised: their spelling is ordinary text. A null
     or empty text has no tokens. An existing column ``ids_col`` is replaced.
+    With ``lossless_col``, that column tells whether the ids, decoded again on
+    the spot, give the same text.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(rank_file))
-    docs = docs.drop(ids_col)
+    docs = docs.drop(ids_col, *([lossless_col] if lossless_col else []))
     names, text_at = docs.columns, docs.columns.index(text_col)
+    names = [*names, ids_col, *([lossless_col] if lossless_col else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        for batch in (whole.slice(row, len(texts)) for whole in batches for row, texts in slices(whole.column(text_at), BATCH_BYTES)):
-            stretches, stretch, counts = _split(batch.column(text_at), split)
-            ids, ends = _stretch_tokens(vocabulary.value, stretches)
-            at = np.append(0, np.cumsum(counts))
-            for row in range(0, len(batch), _ROWS_OUT):
-                end = min(row + _ROWS_OUT, len(batch))
-                own = stretch[at[row] : at[end]]
-                lengths = ends[own + 1] - ends[own]
-                bounds = np.append(0, np.cumsum(lengths))[at[row : end + 1] - at[row]]
-                column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[_gather(ends[own], lengths)], pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, column], [*names, ids_col])
+        for batch in batches:
+            for part, ids in _encoded(vocabulary.value, split, batch, text_at):
+                columns = [*part.columns, ids]
+                if lossless_col:
+                    texts = part.column(text_at).fill_null("").cast(pa.binary())
+                    columns.append(pc.equal(_decoded(vocabulary.value, ids), texts))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(run, _with_column(docs, ids_col, T.ArrayType(T.IntegerType())))
+    schema = _with_column(docs, ids_col, T.ArrayType(T.IntegerType()))
+    return docs.mapInArrow(run, schema.add(lossless_col, T.BooleanType()) if lossless_col else schema)
 
 
 def decode(docs: DataFrame, ids_col: str, rank_file: bytes, bytes_col: str = "decoded") -> DataFrame:
@@ -227,14 +256,7 @@ def decode(docs: DataFrame, ids_col: str, rank_file: bytes, bytes_col: str = "de
         for whole in batches:
             for row in range(0, len(whole), _ROWS_OUT):
                 batch = whole.slice(row, _ROWS_OUT)
-                lists = batch.column(ids_at)
-                ids = lists.flatten().to_numpy()
-                counts = np.array(lists.value_lengths().fill_null(0), np.int64)
-                lengths = v.lengths[ids]
-                data = v.data[_gather(v.offsets[ids], lengths)]
-                bounds = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))].astype(np.int32)
-                valid = None if not lists.null_count else pa.array(lists.is_valid()).buffers()[1]
-                column = pa.Array.from_buffers(pa.binary(), len(batch), [valid, pa.py_buffer(bounds), pa.py_buffer(data)])
+                column = _decoded(v, batch.column(ids_at))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*names, bytes_col])
 
     return docs.mapInArrow(run, _with_column(docs, bytes_col, T.BinaryType()))

@@ -57,6 +57,8 @@ def test_encoding_and_decoding_of_odd_rows(spark, ranks, library):
     decoded = {r.doc_id: bytes(r.decoded) for r in bpe.decode(encoded, "token_ids", ranks).collect()}
     assert [decoded[i] for i in range(len(texts))] == [(t or "").encode() for t in texts]
     assert bpe.encode(df.limit(0), "text", ranks).collect() == []
+    checked = bpe.encode(df, "text", ranks, lossless_col="decoded").collect()
+    assert {r.doc_id: r.token_ids for r in checked} == {i: r.token_ids for i, r in rows.items()} and all(r.decoded for r in checked)
 
 
 def test_null_ids_decode_to_null(spark, ranks):
