@@ -11,10 +11,11 @@ however many elements it has.
 Documents that share a band of coordinates are candidates. Their sets of word
 shingles are compared exactly, so every reported link is real; one pair with
 similarity 0.8 is missed with probability 0.0002 (16 bands of 4). Within a
-bucket, all members are first compared with the smallest one, and only pairs
-that are still in different groups after that are compared with each other. A
-bucket of thousands of copies thus costs thousands of comparisons, not
-millions, and no link between groups is lost.
+bucket, all members are first compared with the smallest one. Members that are
+still in different groups after that are paired by their rarest shingles: two
+sets that are similar enough must share one of the few rarest of both. A bucket
+of thousands of half-alike texts thus costs few comparisons, not millions, and
+no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.words import OTHER_BASE, WORD_BASE, Words, mix, run_hashes, slices, window_hashes, window_starts
@@ -151,6 +152,27 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst")
 
 
+def _rare_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(src, dst)`` of ``(item, component)`` in different components that may have this similarity.
+
+    With the shingles of every set ordered from rare to common, a set of n that
+    is similar to one at most as large has one of its first n - tn + 1 in common
+    with it, and the smaller one has that among its first n - 2tn / (1 + t) + 1.
+    """
+    items = members.join(sets.withColumnRenamed("id", "item"), "item").select("item", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = items.groupBy("shingle").agg(F.count("*").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("often", "shingle"))
+    ranked = items.join(often, "shingle").withColumn("rank", rank)
+    ranked = ranked.where((F.col("rank") <= F.col("n") - F.ceil(threshold * F.col("n") - 1e-6) + 1) & (F.col("often") > 1))
+    short = ranked.where(F.col("rank") <= F.col("n") - F.ceil(2 * threshold / (1 + threshold) * F.col("n") - 1e-6) + 1)
+    a, b = short.alias("a"), ranked.alias("b")
+    most = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank")) + 1
+    fits = (F.struct("a.n", "a.item") < F.struct("b.n", "b.item")) & (F.col("a.n") >= threshold * F.col("b.n") - 1e-6)
+    fits &= (F.col("a.component") != F.col("b.component")) & (most >= threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-6)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits)
+    return pairs.select(F.col("a.item").alias("src"), F.col("b.item").alias("dst")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -186,16 +208,10 @@ def near_duplicate_groups(
     nodes = members.select(F.col("item").alias("node")).distinct()
     groups = connected_components(nodes, links).checkpoint()
 
-    placed = members.join(groups.withColumnRenamed("node", "item"), "item").select("key", "item", "head", "component")
+    placed = members.join(groups.withColumnRenamed("node", "item"), "item").select("key", "item", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_ = placed.join(split.select("key"), "key", "left_semi")
-    apart = (
-        open_.select("key", "head", F.col("item").alias("src"), F.col("component").alias("c"))
-        .join(open_.select("key", F.col("item").alias("dst"), F.col("component").alias("d")), "key")
-        .where("c < d and src != head and dst != head")
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
+    members_apart = placed.join(split.select("key"), "key", "left_semi").select("item", "component").distinct()
+    apart = _rare_pairs(members_apart, sets, threshold)
     more = _alike(apart, sets, threshold).checkpoint()
     if not more.isEmpty():
         # The groups found so far are the nodes now.

@@ -119,6 +119,20 @@ def test_near_duplicates_match_all_pairs_with_union_find(spark):
     assert near(spark, rows) == {i: (find(i), sizes[find(i)], i == find(i)) for i in sets}
 
 
+def test_half_alike_copies_make_few_pairs(spark):
+    # 300 copies with 3 % of their words changed are about 0.75 similar to each other, so nearly none are linked.
+    r, base, rows = random.Random(8), words(400, 1), []
+    for i in range(300):
+        rows.append((i, [w if r.random() > 0.03 else f"y{r.randrange(10**9)}" for w in base]))
+    members = spark.createDataFrame([(i, i) for i, _ in rows], "item long, component long")
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "id long, text string")
+    pairs = near_dedup._rare_pairs(members, near_dedup.shingle_sets(texts, "id", "text", 5), 0.8).collect()
+    sets = {i: shingles(" ".join(w)) for i, w in rows}
+    linked = {(i, j) for i in sets for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert linked and {(max(p), min(p)) for p in pairs} >= linked
+    assert len(pairs) < 0.4 * 300 * 299 / 2
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(words(30_000, 1))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one  two"), (6, "one three"), (7, long), (8, long + " more"), (9, long), (9, long)]
