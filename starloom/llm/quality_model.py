@@ -163,7 +163,7 @@ def fit_scorer(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, labels:
 def fit_quality_model(docs: DataFrame, text_col: str = "text", fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
     """Estimate the labellers' accuracy on all documents, and fit the scorer on at most ``fit_documents``.
 
-    Those are the texts with the smallest hashes, so the choice doesn't depend on order or partitions.
+    Those are the different texts with the smallest hashes, so the choice doesn't depend on order or partitions.
     """
     checkpoint_dir(docs.sparkSession)
 
@@ -188,7 +188,11 @@ def fit_quality_model(docs: DataFrame, text_col: str = "text", fit_documents: in
     codes = np.array([r["votes"] for r in patterns])
     votes = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     belief = posterior_labels(votes, np.array([r["count"] for r in patterns]))
-    sample = voted.orderBy("hash", "votes").limit(fit_documents).toArrow()
+    # Hashes are spread evenly, so those below a bound are about twice as many as needed, however large the table.
+    texts = voted.agg(F.approx_count_distinct("hash")).first()[0]
+    bound = -(2**63) + int(min(1.0, 2 * fit_documents / texts) * (2**64 - 1))
+    few = voted.where(F.col("hash") <= min(bound, 2**63 - 1)).dropDuplicates(["hash"])
+    sample = few.orderBy("hash").limit(fit_documents).toArrow()
     buckets, shares = sample["buckets"].combine_chunks(), sample["shares"].combine_chunks()
     text = np.repeat(np.arange(len(sample)), buckets.value_lengths().to_numpy(zero_copy_only=False))
     labels = belief[np.searchsorted(codes, sample["votes"].to_numpy())]
