@@ -39,10 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """``(doc_id, lang, source, n_tokens, token_ids, lossless)``; ``lossless``: the ids decode to the same text."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), "text", ranks), "token_ids", ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return decoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("lossless"))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), "text", bpe.read_ranks(), lossless_col="lossless")
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "lossless")
 
 
 STAGES = [
