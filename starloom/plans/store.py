@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.functions.text import strip_ws
 from starloom.operators.documents import compare_stores, explode_results, fold_updates
 from starloom.session import work_area
-from starloom.sources.jsonio import land_responses, read_landed_responses
+from starloom.sources.jsonio import land_responses, parse_lines, read_landed_responses
+from starloom.sources.split import SplitTable
 from starloom.sources.tables import TableFolder
+from starloom.sources.warehouse import Warehouse
 
+STORE = "posting_store"
 RESULT_ORDER = ("fetched_at", "response_id", "pos")
 
 
@@ -38,6 +42,29 @@ def upsert_responses(store: DataFrame, responses: DataFrame) -> DataFrame:
     ).select(*S.STORE_COLUMNS)
 
 
+def open_store(wh: Warehouse) -> SplitTable:
+    """The split posting store of a warehouse."""
+    return SplitTable(wh, STORE, "_id")
+
+
+def fold_lines(store: SplitTable, lines: DataFrame, schema: T.StructType, source: str, batch: int = 0) -> tuple[int, int]:
+    """Fold landed JSON lines into the split store; the number of lines that loaded and of those that were broken.
+
+    Only whole responses apply. The text of every broken line goes to the
+    table ``broken_responses`` and the two counts to ``response_loads``, once for
+    each ``source`` and ``batch`` however often they are loaded.
+    """
+    wh, run = store.wh, f"responses/source={source}/batch={batch:09d}"
+    read = wh.write_intermediate(f"{run}/lines", parse_lines(lines, schema))
+    whole, broken = read.where("broken is null").drop("broken"), read.where("broken is not null").select("broken")
+    wh.write_intermediate(f"broken_responses/source={source}/batch={batch:09d}", broken)
+    counts = read.agg(F.count_if(F.col("broken").isNull()).alias("n_loaded"), F.count("broken").alias("n_broken"))
+    loaded = wh.write_intermediate(f"response_loads/source={source}/batch={batch:09d}", counts).first()
+    keys = response_elements(whole).select(F.col("job_id").alias("_id"))
+    store.update(keys, lambda old: upsert_responses(old, whole), source, batch)
+    return loaded.n_loaded, loaded.n_broken
+
+
 def field_changes(store: DataFrame, responses: DataFrame) -> DataFrame:
     """``(_id, field, n_changes, last_changed)`` for every key in a result and every document field.
 

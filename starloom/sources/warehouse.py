@@ -56,6 +56,10 @@ class Warehouse:
         v = versions[-1] if version is None else version
         return f"{self.root}/{name}/v={v:06d}"
 
+    def latest_version(self, name: str) -> int:
+        """The number of the current snapshot."""
+        return int(self.snapshot_path(name).rpartition("=")[2])
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 

@@ -1,10 +1,11 @@
 """Streaming fold of landed search responses into the keyed posting store.
 
-Each micro-batch folds the responses of newly landed JSON files into the store
-into the latest snapshot, whoever wrote it, and writes the next one. Before
-that it notes, under the stream's id and its own, the number reserved for this
-snapshot. A batch replayed after a failure finds its own snapshot committed and
-does nothing; one that failed half-way starts again from the latest snapshot.
+Each micro-batch reads the lines of newly landed JSON files, folds the whole
+responses among them into the store and keeps the broken lines apart. The store
+is split by key, so a batch rewrites only the parts that hold its postings. The
+new version notes the stream and the batch it applied, in the same commit. A
+batch replayed after a failure therefore finds itself applied and does nothing,
+and one that failed half-way left no trace.
 """
 
 from __future__ import annotations
@@ -15,37 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.store import upsert_responses
-from starloom.sources.jsonio import JSON_OPTIONS
+from starloom.plans.store import fold_lines, open_store
 from starloom.sources.warehouse import Warehouse
 
-STORE = "posting_store"
-
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a running stream keeps in its checkpoint; a new checkpoint has a new one."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def response_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 32) -> DataFrame:
-    """Stream of responses from JSON Lines files landing under ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .options(**JSON_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .json(folder)
-    )
-
-
-def fold_response_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
-    """Fold one micro-batch of a stream into the store, once however often it is replayed."""
-    note = f"store_batches/stream={stream}/batch={batch_id:09d}"
-    if wh.has_intermediate(note) and wh.has_version(STORE, wh.read_intermediate(note).first()["version"]):
-        return
-    version = wh.reserve_version(STORE)
-    wh.write_intermediate(note, wh.spark.createDataFrame([(version,)], "version int"))
-    wh.write_version(STORE, upsert_responses(wh.table(STORE), batch), version)
+def response_stream(spark: SparkSession, folder: str, files_per_batch: int = 32) -> DataFrame:
+    """Stream of the lines of JSON files landing under ``folder``, oldest first."""
+    options = {"lineSep": "\n", "maxFilesPerTrigger": files_per_batch, "latestFirst": "false"}
+    return spark.readStream.options(**options).text(folder)
 
 
 def start_store_upsert(
@@ -57,12 +40,12 @@ def start_store_upsert(
     available_now: bool = True,
     files_per_batch: int = 32,
 ) -> StreamingQuery:
-    """Start folding landed responses into the store."""
+    """Start folding landed responses into the split store of a warehouse."""
     wh = Warehouse(spark, warehouse)
-    writer = (
-        response_stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: fold_response_batch(wh, df, bid, stream_id(spark, checkpoint)))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def fold(lines: DataFrame, batch: int) -> None:
+        fold_lines(open_store(wh), lines, schema, stream_id(spark, checkpoint), batch)
+
+    writer = response_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
