@@ -72,6 +72,11 @@ def stage_rows(store: DataFrame | None, valid: DataFrame) -> DataFrame:
     return null_words(both, S.STRING_COLUMNS_STAGED)
 
 
+def stage_documents(store: DataFrame) -> DataFrame:
+    """Store documents alone as staged rows; '' and NA words become null in every text cell."""
+    return null_words(staged_store_rows(store), S.STRING_COLUMNS_STAGED)
+
+
 def stage(store: DataFrame | None, raw: DataFrame) -> DataFrame:
     """Store rows and the valid rows of the raw feed in one staged set."""
     return stage_rows(store, valid_feed_rows(raw))

@@ -7,6 +7,8 @@ the element's ``job_id`` exactly as given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,14 +44,30 @@ def upsert_responses(store: DataFrame, responses: DataFrame) -> DataFrame:
     ).select(*S.STORE_COLUMNS)
 
 
+def result_key(result: Column, schema: T.StructType) -> Column:
+    """The key of a search result, be it a struct or a variant."""
+    if isinstance(schema["jobs_results"].dataType.elementType, T.VariantType):
+        return F.try_variant_get(result, "$.job_id", "string")
+    return result["job_id"]
+
+
 def open_store(wh: Warehouse) -> SplitTable:
     """The split posting store of a warehouse."""
     return SplitTable(wh, STORE, "_id")
 
 
-def fold_lines(store: SplitTable, lines: DataFrame, schema: T.StructType, source: str, batch: int = 0) -> tuple[int, int]:
+def fold_lines(
+    store: SplitTable,
+    lines: DataFrame,
+    schema: T.StructType,
+    source: str,
+    batch: int = 0,
+    fold: Callable[[DataFrame, DataFrame], DataFrame] = upsert_responses,
+) -> tuple[int, int]:
     """Fold landed JSON lines into the split store; the number of lines that loaded and of those that were broken.
 
+    ``schema`` has the response fields to read, and ``fold`` applies responses to
+    documents.
     Only whole responses apply. The text of every broken line goes to the
     table ``broken_responses`` and the two counts to ``response_loads``, once for
     each ``source`` and ``batch`` however often they are loaded.
@@ -60,8 +78,8 @@ def fold_lines(store: SplitTable, lines: DataFrame, schema: T.StructType, source
     wh.write_intermediate(f"broken_responses/source={source}/batch={batch:09d}", broken)
     counts = read.agg(F.count_if(F.col("broken").isNull()).alias("n_loaded"), F.count("broken").alias("n_broken"))
     loaded = wh.write_intermediate(f"response_loads/source={source}/batch={batch:09d}", counts).first()
-    keys = response_elements(whole).select(F.col("job_id").alias("_id"))
-    store.update(keys, lambda old: upsert_responses(old, whole), source, batch)
+    keys = whole.select(F.explode("jobs_results").alias("_r")).select(result_key(F.col("_r"), schema).alias("_id"))
+    store.update(keys, lambda old: fold(old, whole), source, batch)
     return loaded.n_loaded, loaded.n_broken
 
 

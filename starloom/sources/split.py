@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ class _Version(NamedTuple):
 
 
 class SplitTable:
-    """The table ``name`` of a warehouse, one row for each ``key``."""
+    """The table ``name`` of a warehouse. All rows with the same ``key`` lie in the same part."""
 
     def __init__(self, wh: Warehouse, name: str, key: str):
         self.wh, self.name, self.key = wh, name, key
@@ -99,11 +100,11 @@ class SplitTable:
         return sorted(touched)
 
     def changed_since(self, version: int, ignore: Sequence[str] = ()) -> DataFrame:
-        """Rows that are new or differ from those of an earlier version in a column that isn't ignored."""
+        """Rows that are new or differ from those of an earlier version in a column that isn't ignored; for tables with one row for each key."""
         then, now = self._version(version).folders, self._version().folders
         moved = {part for part in now if now[part] != then.get(part)}
         old, new = (self._read({part: at for part, at in side.items() if part in moved}) for side in (then, now))
-        told = [c for c in new.columns if c not in (self.key, *ignore)]
+        told = [F.col(f.name).cast("string") if isinstance(f.dataType, T.VariantType) else F.col(f.name) for f in new.schema if f.name not in (self.key, *ignore)]
         before = old.select(self.key, F.struct(*told).alias("_before"))
         same = F.struct(*told).eqNullSafe(F.col("_before"))
         return new.join(before, self.key, "left").where(F.col("_before").isNull() | ~same).select(new.columns)

@@ -7,8 +7,8 @@ replayed after a failure changes nothing:
 
 * the star load appends only members and job ids the warehouse lacks, and a
   per-batch load log is written once under ``_work/load_log``, under the ids of stream and batch;
-* validation counts are written to ``_work/validation_counts/batch=<id>``,
-  replacing any earlier attempt of the same batch.
+* validation counts are written to ``_work/validation_counts`` under the same ids, replacing
+  any earlier attempt of the same batch.
 """
 
 from __future__ import annotations
@@ -78,15 +78,15 @@ def loaded_by_stream(wh: Warehouse) -> DataFrame:
     return wh.read_intermediate("load_log").select("job_id", "first_file")
 
 
-def count_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Valid and quarantined records per file of one micro-batch; a replay rewrites the same rows."""
+def count_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Valid and quarantined records per file of one micro-batch of a stream; a replay rewrites the same rows."""
     v = validate_feed(batch)
     counts = v.groupBy("_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~F.col("quarantined")).alias("n_valid"),
         F.count_if(F.col("quarantined")).alias("n_quarantined"),
     )
-    wh.write_intermediate(f"validation_counts/batch={batch_id:09d}", counts)
+    wh.write_intermediate(f"validation_counts/stream={stream}/batch={batch_id:09d}", counts)
 
 
 def start_validation_counts(
@@ -102,7 +102,7 @@ def start_validation_counts(
     wh = Warehouse(spark, warehouse)
     writer = (
         feed_stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: count_feed_batch(wh, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: count_feed_batch(wh, df, bid, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
