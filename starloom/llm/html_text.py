@@ -17,12 +17,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import work_area
 from starloom.sources.tables import read_table
 
 _TOKEN = re.compile(
@@ -48,8 +50,8 @@ DROPPED = frozenset(
 )
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|aside|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|"
-    r"cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|"
-    r"popup|promo|recommended|related|replies|reply|respond|search|share|sharing|side-?bar|signup|social|sponsored|subscribe|toolbar|topbar|"
+    r"cookies?|discussion|disqus|feedback|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|"
+    r"popup|promo|recommended|related|replies|reply|respond|responses?|search|share|sharing|side-?bar|signup|social|sponsored|subscribe|toolbar|topbar|"
     r"widget)(?:$|[\s_-])",
     re.I,
 )
@@ -73,16 +75,17 @@ class _Node:
     """An element while the page is read: its path, how much text stands in and outside links below it, and the length of its title.
 
     ``never``: it can't be part of the main text. ``doubt``: its name or tag speaks against it; ``beside``: plainly so.
+    ``begun``: its text begins with a heading of a lower level.
     ``plain`` and ``every`` count its text outside links, without and with what stands in elements plainly beside the article.
     """
 
-    __slots__ = ("tag", "path", "dropped", "first", "own", "linked", "title", "at", "never", "doubt", "beside", "headed", "plain", "every")
+    __slots__ = ("tag", "path", "dropped", "first", "own", "linked", "title", "at", "never", "doubt", "beside", "headed", "plain", "every", "begun")
 
     def __init__(self, tag: str, path: str, dropped: bool, first: int, at: int = 0, never: bool = False, doubt: bool = False, beside: bool = False):
         self.tag, self.path, self.dropped, self.first = tag, path, dropped, first
         self.at, self.never, self.doubt, self.beside = at, never, doubt, beside
         self.own = self.linked = self.title = self.plain = self.every = 0
-        self.headed = tag == "h1"
+        self.headed, self.begun = tag == "h1", False
 
 
 def _plainly_beside(name: str) -> bool:
@@ -224,17 +227,20 @@ class Page:
         if node.tag == "h1":
             # A title is no less a title for being a link.
             node.title, node.linked = node.own, 0
+        elif node.tag in ("h2", "h3") and node.own and not above.own:
+            # A container that begins with a lesser heading is whole with all that follows it, too.
+            above.begun = True
         share = 0.5 if node.tag == "article" else 0.9
         if node.title and (node.tag == "header" or node.own <= 2 * node.title):
             # Little but the title so far: its text is still to come, beside this element.
             above.title = node.title
-        elif node.title:
+        elif node.title or node.begun:
             share = 0.5
         if node.tag in CONTAINERS and not node.dropped:
             self.containers.append((node.path, node.own - 2.0 * node.linked, node.first, len(self.blocks)))
             # What a container holds counts for those around it, but less, so that the innermost one with the whole text wins.
             # An article element and one that begins with the title are whole only with all they hold, and little around them counts.
-            above.own += node.own if above.tag == "article" or above.title else int(share * node.own)
+            above.own += node.own if above.tag == "article" or above.title or above.begun else int(share * node.own)
         else:
             above.own += node.own
         above.linked += node.linked
@@ -281,8 +287,13 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     host uses its own best container. An existing column ``text_col`` is replaced.
     """
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
-    paths = host_paths(pages, url_col, html_col).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    joined = pages.join(paths, host_of(url_col) == F.col("_host"), "left").select(*kept, html_col, "_path")
+    # Written, the paths have a known size: a small table goes to every task, and only a large one moves pages to their hosts.
+    written = f"{work_area(pages.sparkSession, 'host-paths')}/paths"
+    host_paths(pages, url_col, html_col).write.parquet(written)
+    paths = pages.sparkSession.read.parquet(written).alias("won")
+    free = next(name for name in map("path{}".format, count()) if name not in pages.columns)
+    joined = pages.alias("page").join(paths, host_of(f"page.`{url_col}`") == F.col("won.host"), "left")
+    joined = joined.select(*[F.col(f"page.`{c}`") for c in (*kept, html_col)], F.col("won.path").alias(free))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -292,7 +303,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                 texts.append(page.text(path.as_py()) or page.text(page.best()) or "")
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*kept, text_col])
 
-    fields = [joined.schema[c] for c in kept]
+    fields = [pages.schema[c] for c in kept]
     return joined.mapInArrow(extract, T.StructType([*fields, T.StructField(text_col, T.StringType())]))
 
 

@@ -1,5 +1,7 @@
 """Main text of pages: what is left out, how blocks are joined, and what a host's pages agree on. All pages are made up."""
 
+from pyspark.sql import functions as F
+
 from starloom.llm.html_text import Page, extract_text
 
 PAGES = "page_id long, url string, html string"
@@ -69,6 +71,19 @@ def test_comments_and_notices_longer_than_the_article_are_left_out():
             assert text(f"<body>{beside}{wrapper.format('<p>a short story</p>')}</body>") == "a short story", (name, wrapper)
 
 
+def test_an_article_in_several_parts_is_whole():
+    story = ("many words of the story " * 20).strip()
+    for page in (
+        "<div class='post'><h2>Title</h2><div class='lead'>what it says</div><div class='text'>{}</div></div>",
+        "<main><h2>Title</h2><section>what it says</section><section>{}</section></main>",
+        "<div class='post'><h2>Title</h2><div class='intro'>what it says</div><div class='text'><h3>Part</h3>{}</div><div class='note'>by the author</div></div>",
+    ):
+        own = [x for x in ("Title", "what it says", "Part", story, "by the author") if x in page or x == story]
+        for beside in ("", "<div class='sidebar'><h2>More</h2>side</div>", "<section class='responses'>me too</section><div class='feedback'>and I</div>"):
+            for wrap in ("{}{}", "<div class='layout'>{}{}</div>"):
+                assert text(f"<body>{wrap.format(page.format(story), beside)}</body>") == "\n\n".join(own), (page, beside, wrap)
+
+
 def test_broken_markup():
     assert text("<article><p><b>first<br><p>second</p></article>") == "first\n\nsecond"
     assert text("<article><p>a &amp b < c</p><p title='x>y'>d") == "a & b < c\n\nd"
@@ -89,9 +104,9 @@ def test_pages_of_a_host_outvote_a_misleading_one(spark):
 def test_extraction_of_odd_rows(spark):
     html = "<article>" + "<p>long text</p>" * 20_000 + "</article>"
     rows = [(1, None, "<article>a</article>"), (2, "nonsense", None), (3, "http://h/", ""), (4, "http://h/", html), (4, "http://h/", html)]
-    df = spark.createDataFrame([(*r, "kept") for r in rows], PAGES + ", path string")
+    df = spark.createDataFrame([(*r, "kept") for r in rows], PAGES + ", path string").withColumn("_path", F.lit(1)).withColumn("_host", F.lit(1))
     got = extract_text(df)
-    assert got.columns == ["page_id", "url", "path", "text"]
+    assert got.columns == ["page_id", "url", "path", "_path", "_host", "text"]
     assert sorted((r.page_id, len(r.text), r.path) for r in got.collect()) == [
         (1, 1, "kept"), (2, 0, "kept"), (3, 0, "kept"), (4, 219_998, "kept"), (4, 219_998, "kept")
     ]
