@@ -100,23 +100,6 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(path)
         return path
 
-    def has_version(self, name: str, version: int) -> bool:
-        return version in self._versions(name)
-
-    def reserve_version(self, name: str) -> int:
-        """Take the next snapshot number, which no other write of the table will use."""
-        version = self._next_version(name)
-        self._fs.mkdirs(self._Path(f"{self.root}/{name}/v={version:06d}"))
-        return version
-
-    def write_version(self, name: str, df: DataFrame, version: int) -> str:
-        """Write ``df`` as the reserved snapshot ``version``."""
-        target = self.table(name)
-        rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
-        path = f"{self.root}/{name}/v={version:06d}"
-        rows.write.mode("overwrite").parquet(path)
-        return path
-
     def write_intermediate(self, relpath: str, df: DataFrame) -> DataFrame:
         """Persist ``df`` under the warehouse (cutting its lineage) and read it back."""
         path = f"{self.root}/_work/{relpath}"

@@ -7,9 +7,11 @@ from compare import spark_rows
 from starloom import schemas as S
 from starloom.plans import exports, load, star, store
 from starloom.plans.load import append_new_members, feed_increment_from, load_star, materialise_increment, seed_from_tables
+from starloom.session import work_area
+from starloom.sources.jsonio import JSON_OPTIONS
+from starloom.sources.split import SplitTable
 from starloom.sources.tables import TableFolder
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.store import fold_response_batch
 
 
 def test_append_then_rerun_appends_nothing(spark, sf001):
@@ -120,11 +122,12 @@ def test_replace_works_after_a_failed_write(spark, tmp_path):
     assert wh.table("t").count() == 7
 
 
-def test_store_batches_fold_into_whatever_snapshot_is_latest(spark, sf001):
-    t = TableFolder(spark, sf001)
+def test_store_batches_fold_into_whatever_version_is_latest(spark, sf001):
+    t, wh = TableFolder(spark, sf001), Warehouse(spark, work_area(spark, "batches"))
     responses = t.api_responses.orderBy("fetched_at", "response_id").limit(10)
-    wh = seed_from_tables(spark, sf001)
-    wh.replace("posting_store", wh.table("posting_store"))  # another job's snapshot comes between
+    lines = responses.select(F.to_json(F.struct(*responses.columns), JSON_OPTIONS).alias("value"))
+    split = SplitTable.create(wh, store.STORE, t.posting_store, "_id", 4)
+    split.update(split.rows(), lambda old: old)  # another job's version comes between
     for stream in ("one", "one", "two"):  # a replay, then a new stream that starts at 0 again
-        fold_response_batch(wh, responses, 0, stream)
-    assert spark_rows(wh.table("posting_store")) == spark_rows(store.upsert_responses(t.posting_store, responses))
+        store.fold_lines(split, lines, responses.schema, stream, 0)
+    assert spark_rows(split.rows()) == spark_rows(store.upsert_responses(t.posting_store, responses))
