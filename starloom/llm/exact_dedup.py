@@ -59,9 +59,13 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that repeat the text of a row with a smaller id, all columns unchanged."""
-    dropped = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` without the rows that repeat the text of a row with a smaller id, all columns unchanged.
+
+    Where an id comes with several texts, each of them is judged by itself.
+    """
+    dropped = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(one_space(F.col(text_col)), 256).alias("digest"))
+    return rows.join(dropped, ["id", "digest"], "left_anti").select("row.*")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

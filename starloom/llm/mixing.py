@@ -92,6 +92,7 @@ def _tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """``(source, unit, tilt)``. A source is one group of its distinct sizes, which follow its longest text, not its rows."""
 
     def solve(group: pa.Table) -> pa.Table:
+        group = group.sort_by("size")  # sums of floating-point numbers depend on their order
         unit, tilt = solve_tilt(group["size"].to_numpy(), group["n"].to_numpy(), group["target"][0].as_py(), most)
         return pa.table({"source": group["source"].slice(0, 1), "unit": [unit], "tilt": [tilt]})
 
@@ -101,30 +102,25 @@ def _tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
 
 
 def _corrected(each: DataFrame, targets: DataFrame, most: int) -> DataFrame:
-    """One more or one less copy, in each source, of the document whose size is closest to what rounding left over."""
+    """One more or one less copy, in each source, of the document whose size is closest to what rounding left over.
+
+    A row is told from all others of its source by size, part and place, also if it repeats another.
+    """
     taken = each.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
     off = targets.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("off"))
     rest = F.abs(F.abs("off") - F.col("size"))
     possible = (rest < F.abs("off")) & F.when(F.col("off") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+    row = F.struct("size", "part", "place")
     best = each.join(off, "source").where(possible).groupBy("source").agg(
-        F.min(F.struct(rest.alias("rest"), F.xxhash64("id").alias("order"), "id", F.signum("off").cast("long").alias("more"))).alias("best")
-    )
-    chosen = best.select("source", F.col("best.id").alias("chosen"), "best.more")
-    return each.join(chosen, "source", "left").select(
-        "id", "source", "size", (F.col("copies") + F.when(F.col("id") == F.col("chosen"), F.col("more")).otherwise(0)).alias("copies")
+        F.min(F.struct(rest.alias("rest"), row.alias("row"), F.signum("off").cast("long").alias("more"))).alias("best")
     )
+    chosen = best.select("source", F.col("best.row").alias("chosen"), "best.more")
+    copies = F.col("copies") + F.when(row == F.col("chosen"), F.col("more")).otherwise(0)
+    return each.join(chosen, "source", "left").select("id", "source", "size", "part", "place", copies.alias("copies"))
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = MOST_COPIES) -> DataFrame:
-    """``(id, size, source_size, target, copies, taken)``: how often the mix takes each document.
-
-    ``size`` is the number of words, ``source_size`` that of all documents of
-    the source, ``target`` the words the mix should take from it, and ``taken``
-    what it takes from this document: ``copies`` times its size. A document
-    without words is taken once. Null sources are one source. Results follow
-    from the rows alone, so reruns agree; rows equal in id, source and size may
-    swap their copies.
-    """
+def _copies(docs: DataFrame, id_col: str, text_col: str, source_col: str, most: int) -> DataFrame:
+    """``(id, source, size, copies, source_size, target)`` for each row; ``source`` is a struct of its ``name``."""
     checkpoint_dir(docs.sparkSession)
     # As a struct, a null source equals another and joins like any name.
     sized = docs.select(
@@ -149,23 +145,41 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     each = sized.withColumn("place", place).join(placed, ["source", "size", "part"])
     end = F.col("before") + (F.col("offset") + F.col("place")) * F.col("rate")
     copies = F.floor(end + 0.5) - F.floor(end - F.col("rate") + 0.5)
-    each = each.select("id", "source", "size", F.coalesce(F.least(copies, F.lit(most)), F.lit(1)).cast("long").alias("copies"))
+    each = each.select("id", "source", "size", "part", "place", F.coalesce(F.least(copies, F.lit(most)), F.lit(1)).cast("long").alias("copies"))
     for _ in range(CORRECTIONS):
         each = _corrected(each.checkpoint(), targets, most)
-    return each.join(targets, "source").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
-    )
+    return each.join(targets, "source").select("id", "source", "size", "copies", "source_size", "target")
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = MOST_COPIES) -> DataFrame:
+    """``(id, size, source_size, target, copies, taken)``: how often the mix takes each document.
+
+    ``size`` is the number of words, ``source_size`` that of all documents of
+    the source, ``target`` the words the mix should take from it, and ``taken``
+    what it takes from this document: ``copies`` times its size. A document
+    without words is taken once. Null sources are one source. Results follow
+    from the rows alone, so reruns agree; rows equal in id, source and size may
+    swap their copies.
+    """
+    mixed = _copies(docs, id_col, text_col, source_col, most)
+    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as it is taken, all columns unchanged.
 
-    Rows with a null id are taken once.
+    Rows equal in id, source and size share their copies: each is taken their
+    mean number of times, rounded up or down at random with a fixed seed.
     """
-    copies = mix_documents(docs, id_col, text_col, source_col, most).where("copies != 1").select(F.col(id_col).alias("_id"), F.col("copies").alias("_copies"))
-    often = F.coalesce(F.col("_copies"), F.lit(1)).cast("int")
-    joined = docs.join(copies, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), often))).select(docs.columns)
+    key = F.struct("id", "source", "size").alias("key")
+    shared = _copies(docs, id_col, text_col, source_col, most).groupBy(key).agg(F.avg("copies").alias("copies")).where("copies != 1")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(id_col).alias("id"), F.struct(F.col(source_col).alias("name")).alias("source"), word_count(F.col(text_col)).alias("size")).alias("key"),
+        F.rand(7).alias("chance"),
+    )
+    often = F.floor(F.coalesce("copies", F.lit(1.0)) + F.col("chance")).cast("int")
+    return rows.join(shared, "key", "left").select("row", F.explode(F.array_repeat(F.lit(1), often))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -231,9 +231,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns unchanged."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    return docs.join(groups.where(~F.col("kept")).select(id_col), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates, that with the smallest id; all columns unchanged.
+
+    A document is an id with its text, so an id that comes with several texts
+    loses only those that have a near duplicate. Rows with a null id stay.
+    """
+    document = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col)).alias("document")
+    groups = near_duplicate_groups(docs.select(document, F.col(text_col).alias("text")), "document", "text", **settings)
+    groups = groups.where("class_size > 1").select("document", "class_id")
+    members = docs.select(F.col(id_col).alias("id"), document).join(groups, "document").checkpoint()
+    first = members.groupBy("class_id").agg(F.min(F.struct("id", "document")).alias("first"))
+    dropped = members.join(first, "class_id").where(F.col("document") != F.col("first.document")).select("document")
+    return docs.select(F.struct("*").alias("row"), document).join(dropped, "document", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

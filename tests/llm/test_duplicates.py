@@ -65,6 +65,12 @@ def test_dropping_copies_keeps_other_columns(spark):
     assert sorted(map(tuple, got.collect())) == [(1, "x", "a", 7), (3, None, None, None)]
 
 
+def test_a_unique_text_stays_where_its_id_also_names_a_copy(spark):
+    rows = [(3, "copied", "a"), (5, "copied", "b"), (5, "unique", "c"), (5, "unique", "d"), (None, "copied", "e")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, text_sha256 string")
+    assert sorted(r.text_sha256 for r in exact_dedup.drop_exact_copies(df).collect()) == ["a", "c", "d", "e"]
+
+
 # Near duplicates
 
 
@@ -149,6 +155,13 @@ def test_dropping_near_duplicates_keeps_other_columns(spark):
     assert got.schema == df.schema and sorted(r.doc_id for r in got.collect()) == [1, 3]
 
 
+def test_a_text_without_near_duplicates_stays_whatever_its_id(spark):
+    text, other = " ".join(words(200, 3)), " ".join(words(200, 4))
+    rows = [(1, text, "a"), (2, text + " end", "b"), (1, other, "c"), (2, "else", "d"), (None, text, "e")]
+    got = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, document string")).collect()
+    assert {r.document for r in got} == {"a", "c", "d", "e"}
+
+
 # Repeated passages
 
 
