@@ -23,12 +23,13 @@ from starloom.sources.tables import read_table
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Ratios under the adaptive limits. The number is the least distance between a limit and the quartile
-#: it is measured from: differences below it are ordinary in any text. Good texts repeat up to a third of their lines.
-RATIOS = {"word_length": 2.5, "symbol_share": 0.25, "repeat_share": 0.4, "dup_line_share": 0.4}
+#: it is measured from: differences below it are ordinary in any text. It decides for what most texts lack,
+#: symbols and repeats, whose quartiles coincide. Good texts repeat up to a third of their lines.
+RATIOS = {"word_length": 0.5, "symbol_share": 0.25, "repeat_share": 0.4, "dup_line_share": 0.4}
 #: Ratios of which too little counts as well.
 TWO_SIDED = ("word_length",)
 #: Interquartile ranges from the quartile to the limit, and documents that a group needs for limits of its own.
-REACH, LEAST_DOCUMENTS = 4.0, 100
+REACH, LEAST_DOCUMENTS = 6.0, 100
 
 
 def text_counts(docs: DataFrame, text_col: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_limits_follow_the_source(spark):
     got = {x.doc_id: x for x in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
     dropped = {i for i, x in got.items() if not x.kept}
     assert dropped == {2000, 2001, 2002, 2004}
-    assert got[2000].failed_rules == ["symbol_share"] and not got[2000].base_failed
+    # Words of one symbol make the mean word short as well.
+    assert got[2000].failed_rules == ["symbol_share", "word_length"] and not got[2000].base_failed
     assert got[2001].base_failed and got[2002].base_failed and got[2004].n_words == 0
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCS)).collect() == []
 
@@ -156,3 +157,25 @@ def test_taking_the_mix_repeats_rows(spark, mixed):
     times = defaultdict(int, Counter(r.doc_id for r in taken.collect()))
     assert all(times[x.doc_id] == x.copies for x in got)
     assert mixing.take_mix(df.limit(0)).collect() == []
+
+
+def test_equal_rows_share_their_copies(spark):
+    # Source b is wanted twice as much as a, so all of its rows are taken more than once.
+    rows = [(7, "one two three", "en", "b")] * 4 + [(i, "w " * 12, "en", "a") for i in range(20, 30)] + [(7, "w " * 12, "en", "a"), (None, "w w", "en", "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _id string, source string")
+    wanted, taken = Counter(), Counter()
+    for x in mixing.mix_documents(df).collect():
+        wanted[x.doc_id, x.size] += x.copies
+    for x in mixing.take_mix(df).collect():
+        taken[x.doc_id, len(x.text.split())] += 1
+    assert wanted[7, 3] == 12 and taken == wanted
+
+
+def test_word_length_limits_follow_the_spread_of_their_source(spark):
+    r, rows = random.Random(9), []
+    for i in range(400):
+        letters = r.choice((3, 12)) if i % 2 else 5
+        rows.append((i, " ".join("".join(r.choices("abcdefgh", k=letters)) for _ in range(60)), "en", ("even", "mixed")[i % 2]))
+    rows += [(1000, "abcdefgh " * 2 + " ".join("".join(r.choices("abcdefgh", k=12)) for _ in range(60)), "en", "even")]
+    got = {x.doc_id for x in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect() if not x.kept}
+    assert got == {1000}
