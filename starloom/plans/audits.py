@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
-from starloom.plans.feed import ORDER_COLUMNS, validate_feed
-from starloom.plans.staging import clean, stage
-from starloom.plans.star import not_loaded, build_increment, read_dimensions
 from starloom.sources.tables import TableFolder
 
 # Text the typed staging table accepts for its timestamp and double columns.
@@ -86,38 +83,3 @@ def exception_copies(exceptions: DataFrame) -> DataFrame:
 def compact_exception_log(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct stored exception rows with their number of copies."""
     return exception_copies(TableFolder(spark, tables).posting_exceptions)
-
-
-def stage_counts(raw: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Rows and columns at each stage of a feed load, as one lazily evaluated table."""
-    validated = validate_feed(raw)
-    cleaned = clean(stage(None, raw))
-    fresh = not_loaded(cleaned, fact)
-    facts = build_increment(fresh, dims).facts
-    n_clean = len(S.CLEANED_COLUMNS)
-
-    def count(df: DataFrame, name: str, n_cols: int) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("stage"), "n_rows", F.lit(n_cols).alias("n_cols")
-        )
-
-    parts = [
-        count(raw, "raw", len(raw.columns)),
-        count(validated.where(F.col("quarantined")), "quarantined", len(S.STAGED_COLUMNS)),
-        count(validated.where(~F.col("quarantined")), "valid", len(S.STAGED_COLUMNS)),
-        count(cleaned, "distinct", n_clean),
-        count(fresh, "not_loaded", n_clean),
-        count(facts, "fact", len(S.FACT_COLUMNS)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("stage", F.col("n_rows").cast("bigint"), F.col("n_cols").cast("int"))
-
-
-def stage_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows and columns at each stage of a feed load."""
-    t = TableFolder(spark, tables)
-    return stage_counts(t.raw_postings, t.read("fact_job", ["job_id"]), read_dimensions(t))
-
-

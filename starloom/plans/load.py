@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.operators.quality import conform_cells
-from starloom.plans.audits import exception_copies, stage_counts
+from starloom.plans.audits import exception_copies
 from starloom.plans.feed import ORDER_COLUMNS, exception_text, new_exceptions, require_feed_columns, validate_feed
-from starloom.plans.staging import STAGE_ORDER, STAGE_OUTPUT, stage, stage_rows
+from starloom.plans.staging import STAGE_ORDER, STAGE_OUTPUT, clean, stage, stage_rows
 from starloom.plans.star import StarIncrement, build_increment, new_rows
 from starloom.plans.textfeed import row_problems, type_rows
 from starloom.plans.store import upsert_responses
@@ -98,6 +98,23 @@ def increment_of(wh: Warehouse, staged: DataFrame, run: str, order: Sequence[str
     return build_increment(fresh, {t: wh.table(t) for t in S.DIMENSIONS}, order)
 
 
+def counted_increment(wh: Warehouse, raw: DataFrame, run: str) -> tuple[StarIncrement, dict[str, int]]:
+    """The feed's increment, its facts written, and the rows at each stage on the way, counted while they are written.
+
+    Stages: ``raw``, ``quarantined``, ``valid``, ``distinct`` (cleaned rows),
+    ``not_loaded`` (those the fact table lacks) and ``fact``.
+    """
+    quarantined = F.col("quarantined")
+    validated, counts = wh.write_counted(f"{run}/validated", validate_feed(raw), raw=F.lit(True), quarantined=quarantined, valid=~quarantined)
+    cleaned = clean(stage_rows(None, validated.where(~quarantined).drop("quarantined")))
+    loaded = wh.table("fact_job", ["job_id"]).distinct().withColumn("_loaded", F.lit(True))
+    is_new = F.col("_loaded").isNull() & F.col("job_id").isNotNull()
+    marked, more = wh.write_counted(f"{run}/distinct", cleaned.join(loaded, "job_id", "left"), distinct=F.lit(True), not_loaded=is_new)
+    inc = build_increment(marked.where(is_new).drop("_loaded"), {t: wh.table(t) for t in S.DIMENSIONS})
+    facts, last = wh.write_counted(f"{run}/facts", inc.facts, fact=F.lit(True))
+    return StarIncrement(facts, inc.members), counts | more | last
+
+
 def feed_increment_from(wh: Warehouse, raw: DataFrame) -> StarIncrement:
     """The increment the feed adds to the star as the warehouse holds it now."""
     return increment_of(wh, stage(None, raw), _new_run_id())
@@ -251,9 +268,11 @@ def compact_exception_table(spark: SparkSession, tables: str) -> DataFrame:
 def audited_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stage counts of a feed load, appended with the run time to the warehouse's audit table."""
     t = TableFolder(spark, tables)
-    wh = seed_from_tables(spark, tables, names=())
-    counts = stage_counts(t.raw_postings, t.read("fact_job", ["job_id"]), {d: t.read(d) for d in S.DIMENSIONS})
-    stamped = wh.write_intermediate("audit/counts", counts.withColumn("run_at", F.localtimestamp()))
+    wh = seed_from_tables(spark, tables, names=STAR_TABLES)
+    _, counts = counted_increment(wh, t.raw_postings, _new_run_id())
+    columns = {"raw": len(t.raw_postings.columns), "quarantined": len(S.STAGED_COLUMNS), "valid": len(S.STAGED_COLUMNS), "fact": len(S.FACT_COLUMNS)}
+    rows = [(stage_name, n, columns.get(stage_name, len(S.CLEANED_COLUMNS))) for stage_name, n in counts.items()]
+    stamped = spark.createDataFrame(rows, "stage string, n_rows bigint, n_cols int").withColumn("run_at", F.localtimestamp())
     if wh.exists("load_audit"):
         wh.append("load_audit", stamped)
     else:

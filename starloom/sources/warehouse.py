@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -106,6 +106,17 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_counted(self, relpath: str, df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+        """``write_intermediate`` that also returns how many rows meet each condition of ``counts``.
+
+        The rows are counted by the tasks that write them, which Spark counts
+        once each even if executors are lost, so nothing is read again.
+        """
+        seen = Observation()
+        written = self.write_intermediate(relpath, df.observe(seen, *[F.count_if(c).alias(name) for name, c in counts.items()]))
+        found = seen.get
+        return written, {name: int(found.get(name) or 0) for name in counts}
+
     def has_intermediate(self, relpath: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/_work/{relpath}/_SUCCESS"))
 
