@@ -206,3 +206,14 @@ def test_passages_of_odd_rows(spark):
         got[x.doc_id].append(x.n_removed)
     assert got == {None: [25], 1: [0], 2: [25, 25]}
     assert substrings.cut_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_digests_of_a_folder_of_tables(spark, tmp_path):
+    passage = " ".join(words(30, 5))
+    rows = [(1, f"a {passage} b"), (2, f"c\n{passage}  d"), (3, None), (4, "short"), (5, f"a {passage} b")]
+    spark.createDataFrame(rows, DOCS.rpartition(",")[0]).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    cut = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substrings.document_passages(spark, str(tmp_path)).collect()}
+    assert cut == {i: (n, removed, digest(kept)) for i, (n, removed, kept) in cut_by_hand(rows).items()}
+    copies = {r.doc_id: (r.keep_id, r.text_sha256) for r in exact_dedup.document_copies(spark, str(tmp_path)).collect()}
+    assert copies == {i: (1 if i == 5 else i, digest(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""))) for i, t in rows}

@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and exact round trips."""
 
 import base64
+import hashlib
 
 import pyarrow as pa
 import pytest
@@ -65,3 +66,15 @@ def test_null_ids_decode_to_null(spark, ranks):
     df = spark.createDataFrame([(1, None), (2, []), (3, [0])], "doc_id long, ids array<int>")
     got = {r.doc_id: r.decoded for r in bpe.decode(df, "ids", ranks).collect()}
     assert got[1] is None and got[2] == b"" and len(got[3]) == 1
+
+
+def test_digests_of_a_folder_of_tables(spark, library, tmp_path):
+    texts = ["The cat's  hat\n\n", "漢字 😀 12345", "", None, "a" * 5_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    expected = {}
+    for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text or "")
+        expected[i] = (len(ids), digest(",".join(map(str, ids)).encode()), digest((text or "").encode()))
+    got = bpe.document_tokens(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in got} == expected
