@@ -40,3 +40,20 @@ def distinct_keep_first(df: DataFrame, columns: Sequence[str], order: Sequence[s
     Columns outside ``columns`` (order or lineage columns) come from the first copy.
     """
     return first_per_key(df, list(columns), order)
+
+
+def distinct_rows(df: DataFrame, fingerprint: Column | None = None) -> DataFrame:
+    """The different rows of ``df``, each once; nulls equal each other, and so do NaNs and both zeros.
+
+    Rows are grouped by a 64-bit ``fingerprint`` of all columns, and whole rows
+    are compared only within a group. So long texts are not part of the shuffle
+    key, and rows that share a fingerprint by chance stay apart. Repeats are
+    dropped in every task before the shuffle.
+    """
+    columns = df.columns
+    # A set of rows tells a negative zero from a positive one.
+    numbers = [c for c, kind in df.dtypes if kind in ("float", "double")]
+    df = df.withColumns({c: F.when(F.col(c) != 0, F.col(c)).when(F.col(c) == 0, F.lit(0).cast(df.schema[c].dataType)) for c in numbers})
+    fingerprint = F.xxhash64(*columns) if fingerprint is None else fingerprint
+    groups = df.groupBy(fingerprint.alias("_fingerprint")).agg(F.collect_set(F.struct(*columns)).alias("_rows"))
+    return groups.select(F.explode("_rows").alias("_row")).select("_row.*")

@@ -1,4 +1,4 @@
-"""Plans for changing dimension keys: which facts would move, before anything is moved."""
+"""Changing dimension keys: which facts would move, before anything is moved, and the clean-up that moves them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom import schemas as S
 from starloom.functions.text import null_na_words, remove_literal
+from starloom.operators.dedup import distinct_rows
 from starloom.operators.dimensions import attach_key, dimension_lookup, resolve_value
 from starloom.operators.quality import null_words
 from starloom.plans.feed import valid_feed_rows
+from starloom.plans.load import STAR_TABLES, seed_from_tables
 from starloom.plans.staging import LOWERED_NA_WORDS
 from starloom.plans.star import read_dimensions
 from starloom.sources.tables import TableFolder
+from starloom.sources.warehouse import Warehouse
 
 
 def moved_facts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -57,6 +60,27 @@ def changed_boards(raw: DataFrame, dim_via: DataFrame, fact: DataFrame) -> DataF
     )
 
 
+def consolidate(wh: Warehouse, run: str = "consolidate") -> None:
+    """Leave one id per dimension value, give facts that id, and drop exact copies of facts.
+
+    An id with several values belongs to the smallest (null only if it has no
+    other), and a value keeps the smallest id that belongs to it. The facts are
+    replaced first: the ids that they then hold mean the same in the old
+    dimensions, so a stopped job can be run again.
+    """
+    facts, members = wh.table("fact_job"), {}
+    for table, (value_col, key) in S.DIMENSIONS.items():
+        held = wh.write_intermediate(f"{run}/{table}", resolve_value(wh.table(table), value_col))
+        members[table] = dimension_lookup(held, "value")
+        kept = members[table].withColumnRenamed("value", "_value")
+        moved = held.join(kept, F.col("value").eqNullSafe(F.col("_value"))).where("id != stored_id")
+        facts = facts.join(moved.select(F.col("id").alias(key), F.col("stored_id").alias("_new")), key, "left")
+        facts = facts.withColumn(key, F.coalesce("_new", key)).drop("_new")
+    wh.replace("fact_job", distinct_rows(facts.select(*S.FACT_COLUMNS)))
+    for table, (value_col, _key) in S.DIMENSIONS.items():
+        wh.replace(table, members[table].select(F.col("stored_id").alias("id"), F.col("value").alias(value_col)))
+
+
 # ---------------------------------------------------------------------------
 # Queries over the folder of input tables.
 # ---------------------------------------------------------------------------
@@ -72,3 +96,10 @@ def board_key_migration(spark: SparkSession, tables: str) -> DataFrame:
     """Board values and keys that would change if only a leading 'via' were removed."""
     t = TableFolder(spark, tables)
     return changed_boards(t.raw_postings, t.dim_via, t.read("fact_job", ["via_id"]))
+
+
+def consolidate_star(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact table after the star is consolidated: one id per dimension value, no exact copies of facts."""
+    wh = seed_from_tables(spark, tables, names=STAR_TABLES)
+    consolidate(wh)
+    return wh.table("fact_job").select(*S.FACT_COLUMNS)

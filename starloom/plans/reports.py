@@ -152,6 +152,29 @@ def skill_demand(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def skill_pairs(fact: DataFrame) -> DataFrame:
+    """``(skill_a, skill_b, n_postings, lift)`` for all pairs of skills that a row of ``fact`` lists together.
+
+    ``lift`` is how much more often the two meet than by chance. Rows with the
+    same skills are counted first, so each list is paired once.
+    """
+    lists = fact.groupBy(F.array_sort(distinct_skills("skills")).alias("skills")).agg(F.count(F.lit(1)).alias("n")).where("size(skills) > 0")
+    single = lists.select(F.explode("skills").alias("skill"), "n").groupBy("skill").agg(F.sum("n").alias("n"))
+    firsts = lists.select("skills", "n", F.posexplode("skills").alias("at", "skill_a"))
+    # The list is sorted, so what follows a skill is greater.
+    pairs = firsts.select("skill_a", F.explode(F.expr("slice(skills, at + 2, size(skills))")).alias("skill_b"), "n")
+    pairs = pairs.groupBy("skill_a", "skill_b").agg(F.sum("n").alias("n_postings"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("skill").alias(f"skill_{side}"), F.col("n").cast("double").alias(f"n_{side}")), f"skill_{side}")
+    total = lists.agg(F.sum("n")).scalar()
+    return pairs.select("skill_a", "skill_b", "n_postings", (F.col("n_postings") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+def skills_asked_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of skills that fact rows list together, and how much more often than by chance."""
+    return skill_pairs(TableFolder(spark, tables).read("fact_job", ["skills"]))
+
+
 def daily_loaded_postings(spark: SparkSession, tables: str) -> DataFrame:
     """Fact rows per UTC day of their timestamp, with a running total.
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.functions.text import strip_ws
 from starloom.operators.documents import compare_stores, explode_results, fold_updates
-from starloom.session import work_area
+from starloom.operators.history import ordered_blocks, with_earlier_values
+from starloom.session import checkpoint_dir, work_area
 from starloom.sources.jsonio import land_responses, parse_lines, read_landed_responses
 from starloom.sources.split import SplitTable
 from starloom.sources.tables import TableFolder
@@ -93,15 +94,13 @@ def field_changes(store: DataFrame, responses: DataFrame) -> DataFrame:
     results = results.select("_id", *S.DOCUMENT_FIELDS, *RESULT_ORDER)
     known = store.select("_id", *S.DOCUMENT_FIELDS).join(results.select("_id").distinct(), "_id", "left_semi")
     # Stored documents have no place in the order of results, and nulls sort first.
-    steps = results.unionByName(known, allowMissingColumns=True)
-    in_order = Window.partitionBy("_id").orderBy(*RESULT_ORDER)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = results.unionByName(known, allowMissingColumns=True).withColumn("_known", F.lit(True))
+    checkpoint_dir(steps.sparkSession)
+    steps = with_earlier_values(ordered_blocks(steps, "_id", RESULT_ORDER), "_id", RESULT_ORDER, ["_known", *S.DOCUMENT_FIELDS])
 
     def changed(field: str) -> Column:
-        last = F.last(field, ignorenulls=True).over(before)
-        return F.col(field).isNotNull() & (F.col("_nth") > 1) & ~F.col(field).eqNullSafe(last)
+        return F.col(field).isNotNull() & F.col("before._known").isNotNull() & ~F.col(field).eqNullSafe(F.col(f"before.{field}"))
 
-    steps = steps.withColumn("_nth", F.row_number().over(in_order))
     marked = steps.select("_id", "fetched_at", *[changed(f).alias(f) for f in S.DOCUMENT_FIELDS])
     counts = marked.groupBy("_id").agg(
         *[
