@@ -64,7 +64,7 @@ class SplitTable:
     def _commit(self, before: _Version, rows: DataFrame, touched: Sequence[int], source: str | None = None, batch: int = 0, first: bool = False) -> None:
         folder, spark = uuid.uuid4().hex[:12], self.wh.spark
         path = f"{self.wh.root}/{self.name}_rows/{folder}"
-        rows.withColumn("_part", self._part()).repartition(len(touched), "_part").write.partitionBy("_part").parquet(path)
+        rows.withColumn("_part", self._part()).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
         # A part without a row has no folder.
         filled = {r[0] for r in spark.read.schema("_part int").parquet(path).distinct().collect()} if touched else set()
         kept = {part: old for part, old in before.folders.items() if part not in set(touched)}

@@ -25,10 +25,15 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def response_stream(spark: SparkSession, folder: str, files_per_batch: int = 32) -> DataFrame:
+def batch_limit(files: int | None = None) -> dict[str, str]:
+    """Reader options that take the oldest files first, and in each batch so many files or, by default, a gigabyte of them."""
+    limit = {"maxFilesPerTrigger": str(files)} if files else {"maxBytesPerTrigger": str(1 << 30)}
+    return {"latestFirst": "false", **limit}
+
+
+def response_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of the lines of JSON files landing under ``folder``, oldest first."""
-    options = {"lineSep": "\n", "maxFilesPerTrigger": files_per_batch, "latestFirst": "false"}
-    return spark.readStream.options(**options).text(folder)
+    return spark.readStream.options(lineSep="\n", **batch_limit(files_per_batch)).text(folder)
 
 
 def start_store_upsert(
@@ -38,7 +43,7 @@ def start_store_upsert(
     warehouse: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 32,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start folding landed responses into the split store of a warehouse."""
     wh = Warehouse(spark, warehouse)
