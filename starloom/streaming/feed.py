@@ -1,8 +1,8 @@
 """Streaming loads of the postings feed as CSV files land.
 
 Each micro-batch is a ``foreachBatch`` call over the records of newly landed
-files (one file per batch by default, oldest first). Progress lives in the
-stream checkpoint; every write a batch makes is idempotent, so a batch that is
+files, oldest first: whole files up to a size, so a backlog of many small files
+takes few batches. Progress lives in the stream checkpoint; every write a batch makes is idempotent, so a batch that is
 replayed after a failure changes nothing:
 
 * the star load appends only members and job ids the warehouse lacks, and a
@@ -25,18 +25,12 @@ from starloom.plans.staging import stage
 from starloom.plans.star import build_increment, new_rows
 from starloom.sources.csvio import read_options
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.store import stream_id
+from starloom.streaming.store import batch_limit, stream_id
 
 
-def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream of feed records from CSV files landing under ``folder``, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .options(**read_options())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .csv(folder)
-    )
+    return spark.readStream.schema(schema).options(**read_options(), **batch_limit(files_per_batch)).csv(folder)
 
 
 def load_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
@@ -96,7 +90,7 @@ def start_validation_counts(
     warehouse: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start counting valid and quarantined records per landed feed file."""
     wh = Warehouse(spark, warehouse)
