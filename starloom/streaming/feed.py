@@ -34,13 +34,17 @@ def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
 
 
 def load_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
-    """Load one micro-batch of a stream of feed records into the star; safe to replay."""
+    """Load one micro-batch of a stream of feed records into the star; safe to replay.
+
+    ``_file`` is a struct of the time at which the file arrived and its ``path``. So the
+    first record of a posting is that of the earliest file, as if files were loaded one by one.
+    """
     log_path = f"load_log/stream={stream}/batch={batch_id:09d}"
     run = f"stream={stream}/batch={batch_id:09d}"
     fresh = wh.write_intermediate(f"{run}/fresh", new_rows(stage(None, batch), wh.table("fact_job", ["job_id"])))
     if not wh.has_intermediate(log_path):
         # The ids this batch adds, with the file that delivered each, written before any append.
-        log = fresh.groupBy("job_id").agg(F.min("_file").alias("first_file"))
+        log = fresh.groupBy("job_id").agg(F.min("_file")["path"].alias("first_file"))
         wh.write_intermediate(log_path, log)
     load_star(wh, build_increment(fresh, {t: wh.table(t) for t in S.DIMENSIONS}), run)
 
@@ -52,12 +56,14 @@ def start_feed_star_load(
     warehouse: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the file-triggered star load: each landed feed file is loaded once, in arrival order."""
     wh = Warehouse(spark, warehouse)
+    arrival = F.struct(F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("_file").alias("path"))
     writer = (
         feed_stream(spark, landing, schema, files_per_batch)
+        .withColumn("_file", arrival)
         .writeStream.foreachBatch(lambda df, bid: load_feed_batch(wh, df, bid, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
