@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip_ws
@@ -81,6 +81,14 @@ def company_alias_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return named.join(clusters, "component").select("company_name", "cluster", "cluster_size")
 
 
+def _links_by(rows: DataFrame, value: Column) -> DataFrame:
+    """Links ``(src, dst)`` from the smallest posting id with each non-null ``value`` to all others that have it."""
+    # A digest stands for a long text, and a value of one posting alone links nothing.
+    held = rows.select("job_id", F.unhex(F.sha2(value, 256)).alias("_value")).where(F.col("_value").isNotNull())
+    shared = held.groupBy("_value").agg(F.min("job_id").alias("src"), F.max("job_id").alias("_last")).where("src < _last")
+    return held.join(shared, "_value").where("job_id != src").select("src", F.col("job_id").alias("dst")).distinct()
+
+
 def repost_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Posting ids linked by an identical description or identical company, title and location."""
     checkpoint_dir(spark)
@@ -90,21 +98,9 @@ def repost_clusters(spark: SparkSession, tables: str) -> DataFrame:
         "description",
         *[F.lower(strip_ws(c)).alias(c) for c in ("company_name", "title", "location")],
     ).where(F.col("job_id").isNotNull())
-    id_node = F.concat(F.lit("i:"), F.col("job_id"))
-    by_text = rows.where(F.col("description").isNotNull()).select(
-        id_node.alias("src"), F.concat(F.lit("d:"), F.sha2("description", 256)).alias("dst")
-    )
     triple_ok = F.col("company_name").isNotNull() & F.col("title").isNotNull() & F.col("location").isNotNull()
-    by_triple = rows.where(triple_ok).select(
-        id_node.alias("src"),
-        F.concat(F.lit("t:"), F.sha2(F.to_json(F.array("company_name", "title", "location")), 256)).alias("dst"),
-    )
-    ids = rows.select(id_node.alias("node")).distinct()
-    comp = connected_components(ids, by_text.unionByName(by_triple))
-    posts = comp.where(F.col("node").startswith("i:")).select(F.expr("substring(node, 3)").alias("job_id"), "component")
-    clusters = (
-        posts.groupBy("component")
-        .agg(F.min("job_id").alias("cluster"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-    )
-    return posts.join(clusters, "component").select("job_id", "cluster")
+    triple = F.when(triple_ok, F.to_json(F.array("company_name", "title", "location")))
+    links = _links_by(rows, F.col("description")).unionByName(_links_by(rows, triple)).checkpoint()
+    # Every linked id has a partner, and the smallest id of a component names it.
+    clusters = connected_components(links.select(F.col("src").alias("node")), links)
+    return clusters.select(F.col("node").alias("job_id"), F.col("component").alias("cluster"))
