@@ -46,6 +46,11 @@ def word_shingles(text: Column, k: int = 5) -> Column:
     return shingles_of(words(text), k)
 
 
+def shingle_hashes(text: Column, k: int = 5) -> Column:
+    """``word_shingles`` as 64-bit hashes, which take a fraction of the room of the text they stand for."""
+    return F.transform(word_shingles(text, k), lambda s: F.xxhash64(s))
+
+
 def minhash_signatures(docs: DataFrame, id_col: str, shingles_col: str, num_hashes: int) -> DataFrame:
     """``(id, _m0 .. _m{num_hashes-1})``: per text, the least hash of its shingles under each seed."""
     exploded = docs.select(id_col, F.explode(shingles_col).alias("_sh"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import strip_ws
 from starloom.operators.dedup import first_per_key
 from starloom.operators.graph import connected_components
-from starloom.operators.similarity import similar_pairs, word_shingles
+from starloom.operators.similarity import shingle_hashes, similar_pairs
 from starloom.plans.store import response_elements
 from starloom.session import checkpoint_dir
 from starloom.sources.tables import TableFolder
@@ -26,17 +26,17 @@ def near_duplicate_descriptions(spark: SparkSession, tables: str, threshold: flo
     a text shared by many postings yields its pairs (similarity 1.0) directly.
     """
     raw = TableFolder(spark, tables).read("raw_postings", ["_file", "_line", "job_id", "description"])
-    posts = raw.select(_non_empty("job_id").alias("job_id"), "_file", "_line", "description").where(
-        F.col("job_id").isNotNull()
-    )
-    first = first_per_key(posts, "job_id", ["_file", "_line"]).where(F.col("description").isNotNull())
-    first = first.select("job_id", F.sha2("description", 256).alias("text_id"), "description")
-    texts = first.groupBy("text_id").agg(F.first("description").alias("description"))
+    raw = raw.select(_non_empty("job_id").alias("job_id"), "_file", "_line", "description", F.sha2("description", 256).alias("text_id"))
+    posts = raw.drop("description").where(F.col("job_id").isNotNull())
     checkpoint_dir(spark)
+    # Postings go by the digest of their text, so only one copy of each text is shuffled.
+    first = first_per_key(posts, "job_id", ["_file", "_line"]).where(F.col("text_id").isNotNull())
+    members = first.select("job_id", "text_id").checkpoint()
+    texts = raw.where(F.col("text_id").isNotNull()).groupBy("text_id").agg(F.first("description").alias("description"))
+    texts = texts.join(members.select("text_id").distinct(), "text_id", "left_semi")
     # Shingles feed both the signatures and the exact scores; compute them once.
-    texts = texts.select("text_id", word_shingles(F.col("description")).alias("shingles")).checkpoint()
+    texts = texts.select("text_id", shingle_hashes(F.col("description")).alias("shingles")).checkpoint()
     pairs = similar_pairs(texts, "text_id", "shingles", threshold)
-    members = first.select("job_id", "text_id")
     across = (
         pairs.join(members.select(F.col("text_id").alias("a"), F.col("job_id").alias("ja")), "a")
         .join(members.select(F.col("text_id").alias("b"), F.col("job_id").alias("jb")), "b")

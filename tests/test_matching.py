@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starloom.operators.similarity import shingle_hashes, word_shingles
 from starloom.plans.matching import _links_by, repost_clusters
 from starloom.session import work_area
 
@@ -22,3 +23,9 @@ def test_reposts_are_linked_through_text_and_place(spark):
     ]
     spark.createDataFrame(rows, "job_id string, description string, company_name string, title string, location string").write.parquet(f"{folder}/raw_postings.parquet")
     assert sorted(map(tuple, repost_clusters(spark, folder).collect())) == [("a", "a"), ("b", "a"), ("c", "a")]
+
+
+def test_shingle_hashes_stand_for_shingles(spark):
+    text = F.lit("one two three four five six one two three four five")
+    row = spark.range(1).select(shingle_hashes(text).alias("h"), F.size(word_shingles(text)).alias("n")).first()
+    assert len(set(row.h)) == row.n and all(isinstance(h, int) for h in row.h)
