@@ -43,7 +43,8 @@ def with_learnable_types(labelled: DataFrame) -> DataFrame:
     """The labelled rows whose ``label_text`` has enough examples to learn it, however large the table is."""
     per_type = labelled.groupBy("label_text").agg(F.count("*").alias("n"))
     least = min(LEAST_EXAMPLES, LEAST_SHARE * labelled.count())
-    return labelled.join(per_type.where(F.col("n") >= least).select("label_text"), "label_text", "left_semi")
+    # The types are few; without a broadcast, each pass of the training would shuffle all texts.
+    return labelled.join(F.broadcast(per_type.where(F.col("n") >= least).select("label_text")), "label_text", "left_semi")
 
 
 def schedule_type_imputation(spark: SparkSession, tables: str) -> DataFrame:

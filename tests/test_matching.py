@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.similarity import shingle_hashes, word_shingles
 from starloom.plans.matching import _links_by, repost_clusters
+from starloom.plans.models import with_learnable_types
 from starloom.session import work_area
 
 
@@ -29,3 +30,10 @@ def test_shingle_hashes_stand_for_shingles(spark):
     text = F.lit("one two three four five six one two three four five")
     row = spark.range(1).select(shingle_hashes(text).alias("h"), F.size(word_shingles(text)).alias("n")).first()
     assert len(set(row.h)) == row.n and all(isinstance(h, int) for h in row.h)
+
+
+def test_learnable_types_are_found_without_shuffling_texts(spark):
+    labelled = spark.createDataFrame([("full", "text")] * 20 + [("part", "text")], "label_text string, text string")
+    assert with_learnable_types(labelled).count() == 21
+    plan = with_learnable_types(labelled)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
