@@ -11,7 +11,8 @@ however many elements it has.
 Documents that share a band of coordinates are candidates. Their sets of word
 shingles are compared exactly, so every reported link is real; one pair with
 similarity 0.8 is missed with probability 0.0002 (16 bands of 4). Within a
-bucket, all members are first compared with the smallest one. Members that are
+bucket, all members are first compared with the one that shares most buckets
+with others. Members that are
 still in different groups after that are paired by their rarest shingles: two
 sets that are similar enough must share one of the few rarest of both. A bucket
 of thousands of half-alike texts thus costs few comparisons, not millions, and
@@ -143,6 +144,18 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> Dat
     return docs.select(id_col, text_col).mapInArrow(collect, f"id {kind}, shingles array<int>")
 
 
+def bucket_heads(shared: DataFrame) -> DataFrame:
+    """``(key, item, head)`` for the items of buckets ``(key, item, n)`` of size ``n``.
+
+    The head is the item that meets the most others over all its buckets. Copies with small
+    changes are nearer to the text they come from than to each other, and that text meets the most.
+    """
+    met = shared.groupBy("item").agg(F.sum("n").alias("met"))
+    first = F.min(F.struct(-F.col("met"), "item"))["item"]
+    heads = shared.join(met, "item").groupBy("key").agg(first.alias("head"))
+    return shared.select("key", "item").join(heads, "key")
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs ``(src, dst)`` whose shingle sets have at least this Jaccard similarity."""
     both = pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src").join(
@@ -198,8 +211,8 @@ def near_duplicate_groups(
     known = signed.where(F.col("id").isNotNull())
     distinct = known.groupBy("same_a", "same_b").agg(F.min("id").alias("item"), F.first("bands").alias("bands"))
     slots = distinct.select("item", F.explode("bands").alias("key"))
-    heads = slots.groupBy("key").agg(F.min("item").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = slots.join(heads.select("key", "head"), "key").checkpoint()
+    shared = slots.join(slots.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    members = bucket_heads(shared).checkpoint()
     sets = shingle_sets(
         docs.join(members.select(F.col("item").alias(id_col)).distinct(), id_col, "left_semi"), id_col, text_col, width
     ).checkpoint()

@@ -217,3 +217,10 @@ def test_digests_of_a_folder_of_tables(spark, tmp_path):
     assert cut == {i: (n, removed, digest(kept)) for i, (n, removed, kept) in cut_by_hand(rows).items()}
     copies = {r.doc_id: (r.keep_id, r.text_sha256) for r in exact_dedup.document_copies(spark, str(tmp_path)).collect()}
     assert copies == {i: (1 if i == 5 else i, digest(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""))) for i, t in rows}
+
+
+def test_the_text_that_meets_most_others_heads_its_buckets(spark):
+    # Item 9 shares a bucket with each of the others, which share none among themselves.
+    shared = [(key, item, 2) for key in (1, 2, 3) for item in (key, 9)] + [(4, 5, 2), (4, 6, 2)]
+    heads = near_dedup.bucket_heads(spark.createDataFrame(shared, "key long, item long, n long"))
+    assert {(r.key, r["head"]) for r in heads.collect()} == {(1, 9), (2, 9), (3, 9), (4, 5)}
